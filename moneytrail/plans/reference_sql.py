@@ -1,0 +1,178 @@
+"""Plain-SQL statements of what the staging jobs compute, for checking them.
+
+Each constant is a complete DuckDB query over the input tables registered as
+views under their own names (``transfers``, ``bank_accounts``,
+``pattern_log``, ``typology_notes``). They restate the job definitions in a
+second engine; the test suite runs both and compares the results.
+"""
+
+from __future__ import annotations
+
+from moneytrail.functions.cleaning import TIME_PATTERN, WHITESPACE
+
+_WS = "'" + WHITESPACE.replace("'", "''") + "'"
+
+
+def _strip(x: str) -> str:
+    return f"trim({x}, {_WS})"
+
+
+def _bank(x: str) -> str:
+    return f"CAST(CAST({x} AS BIGINT) AS VARCHAR)"
+
+
+def _time(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, '{TIME_PATTERN[1:-1]}') THEN try_strptime({x}, '%Y/%m/%d %H:%M') END"
+
+
+def _key(*parts: str) -> str:
+    joined = " || '|' || ".join(f"coalesce(CAST({p} AS VARCHAR), '')" for p in parts)
+    return f"CAST(('0x' || substr(md5({joined}), 1, 15)) AS BIGINT)"
+
+
+def _tid(prefix: str = "") -> str:
+    p = prefix
+    return _key(
+        f"{p}Timestamp",
+        _bank(f"{p}From_Bank"),
+        _strip(f"{p}Account"),
+        _bank(f"{p}To_Bank"),
+        _strip(f"{p}Account_4"),
+        f"CAST(CAST(CAST({p}Amount_Paid AS VARCHAR) AS DECIMAL(24,6)) AS VARCHAR)",
+    )
+
+
+# Common table expressions: blocks of the log, flat rows, staged patterns,
+# survivors, staged ledger, attempts, typologies and the report.
+STAGING_CTES = f"""
+lines AS (
+  SELECT risk_type, line_no, {_strip('line')} AS text FROM pattern_log
+  WHERE {_strip('line')} <> ''
+), marked AS (
+  SELECT *,
+    CASE WHEN starts_with(text, 'BEGIN LAUNDERING ATTEMPT') THEN 1
+         WHEN starts_with(text, 'END LAUNDERING ATTEMPT') THEN 2 END AS kind
+  FROM lines
+), blocked AS (
+  SELECT *,
+    sum(CASE WHEN kind = 1 THEN 1 ELSE 0 END) OVER w_incl AS attack_n,
+    last_value(kind IGNORE NULLS) OVER w_prev AS prev_kind,
+    last_value(CASE WHEN kind = 1 THEN text END IGNORE NULLS) OVER w_prev AS prev_header
+  FROM marked
+  WINDOW w_incl AS (PARTITION BY risk_type ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         w_prev AS (PARTITION BY risk_type ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), block_lines AS (
+  SELECT risk_type, line_no, text, CAST(attack_n AS BIGINT) AS attack_n,
+    CASE WHEN strpos(prev_header, '-') = 0 THEN 'Unknown Pattern'
+         ELSE {_strip("split_part(substr(prev_header, strpos(prev_header, '-') + 1), ':', 1)")} END AS pattern_name,
+    CASE WHEN strpos(prev_header, '-') = 0 THEN 'N/A'
+         WHEN strpos(substr(prev_header, strpos(prev_header, '-') + 1), ':') = 0 THEN 'No details provided'
+         ELSE {_strip("substr(substr(prev_header, strpos(prev_header, '-') + 1), strpos(substr(prev_header, strpos(prev_header, '-') + 1), ':') + 1)")}
+    END AS attack_details,
+    string_split(text, ',') AS f
+  FROM blocked WHERE kind IS NULL AND prev_kind = 1
+), flat AS (
+  SELECT risk_type, line_no,
+    nullif(f[1], '') AS Timestamp, nullif(f[2], '') AS From_Bank, nullif(f[3], '') AS Account,
+    nullif(f[4], '') AS To_Bank, nullif(f[5], '') AS Account_4,
+    TRY_CAST(nullif(f[6], '') AS DOUBLE) AS Amount_Received, nullif(f[7], '') AS Receiving_Currency,
+    TRY_CAST(nullif(f[8], '') AS DOUBLE) AS Amount_Paid, nullif(f[9], '') AS Payment_Currency,
+    nullif(f[10], '') AS Payment_Format, TRY_CAST(nullif(f[11], '') AS BIGINT) AS Is_Laundering,
+    attack_n, pattern_name, attack_details
+  FROM block_lines
+  WHERE len(f) = 11
+    AND (f[6] = '' OR TRY_CAST(f[6] AS DOUBLE) IS NOT NULL)
+    AND (f[8] = '' OR TRY_CAST(f[8] AS DOUBLE) IS NOT NULL)
+    AND (f[11] = '' OR TRY_CAST(f[11] AS BIGINT) IS NOT NULL)
+), stg_patterns AS (
+  SELECT risk_type, line_no, 'Small' AS dataset_size, {_tid()} AS transaction_id,
+    {_time('Timestamp')} AS Timestamp, {_bank('From_Bank')} AS From_Bank, {_strip('Account')} AS Account,
+    {_bank('To_Bank')} AS To_Bank, {_strip('Account_4')} AS Account_4,
+    Amount_Received, Receiving_Currency, Amount_Paid, Payment_Currency, Payment_Format, Is_Laundering,
+    {_key('attack_n', 'risk_type', "'Small'")} AS attack_id, attack_n, pattern_name, attack_details
+  FROM flat
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY Timestamp, From_Bank, Account, To_Bank, Account_4, Amount_Paid
+    ORDER BY risk_type ASC NULLS LAST, Is_Laundering DESC NULLS LAST, Amount_Received ASC NULLS LAST,
+             Receiving_Currency ASC NULLS LAST, Payment_Currency ASC NULLS LAST, Payment_Format ASC NULLS LAST
+  ) AS copy_rank
+  FROM transfers
+), survivors AS (
+  SELECT risk_type, 'Small' AS dataset_size, {_tid()} AS transaction_id,
+    {_time('Timestamp')} AS Timestamp, {_bank('From_Bank')} AS From_Bank, {_strip('Account')} AS Account,
+    {_bank('To_Bank')} AS To_Bank, {_strip('Account_4')} AS Account_4,
+    Amount_Received, Receiving_Currency, Amount_Paid, Payment_Currency, Payment_Format, Is_Laundering
+  FROM ranked WHERE copy_rank = 1
+), stg_trans AS (
+  SELECT s.*, p.attack_id FROM survivors s
+  LEFT JOIN stg_patterns p ON s.transaction_id = p.transaction_id AND s.risk_type = p.risk_type
+), stg_attacks AS (
+  SELECT any_value(attack_id) AS attack_id, attack_n, any_value(pattern_name) AS pattern_name,
+    any_value(attack_details) AS attack_details, risk_type, any_value(dataset_size) AS dataset_size
+  FROM stg_patterns GROUP BY risk_type, attack_n
+), ref_attack_patterns AS (
+  SELECT n.pattern_name, t.pattern_description
+  FROM (SELECT DISTINCT pattern_name FROM stg_attacks) n
+  LEFT JOIN typology_notes t ON n.pattern_name = t.pattern_name
+), all_transactions AS (
+  SELECT s.Timestamp AS transaction_timestamp, s.From_Bank, s.Account, s.To_Bank, s.Account_4,
+    s.Amount_Received, s.Receiving_Currency, s.Amount_Paid, s.Payment_Currency, s.Payment_Format,
+    s.Is_Laundering, s.transaction_id, s.risk_type, s.dataset_size, a.attack_id, a.pattern_name,
+    a.attack_details, r.pattern_description,
+    CASE WHEN s.Is_Laundering = 1 THEN 'High Alert' ELSE 'Normal' END AS status
+  FROM stg_trans s
+  LEFT JOIN stg_attacks a ON s.attack_id = a.attack_id
+  LEFT JOIN ref_attack_patterns r ON a.pattern_name = r.pattern_name
+), master AS (
+  SELECT Entity_Name, Entity_ID, Bank_Name, {_bank('Bank_ID')} AS Bank_ID,
+    {_strip('Account_Number')} AS Account_Number, risk_type
+  FROM bank_accounts
+), out_stats AS (
+  SELECT From_Bank AS Bank_ID, Account AS Account_Number, sum(Amount_Paid) AS total_debited,
+    count(*) AS sent_count, count(DISTINCT attack_id) AS outgoing_attack_count,
+    sum(CASE WHEN Is_Laundering = 1 THEN Amount_Paid ELSE 0 END) AS laundering_out_value
+  FROM stg_trans GROUP BY 1, 2
+), in_stats AS (
+  SELECT To_Bank AS Bank_ID, Account_4 AS Account_Number, sum(Amount_Received) AS total_credited,
+    count(*) AS received_count, count(DISTINCT attack_id) AS incoming_attack_count,
+    sum(CASE WHEN Is_Laundering = 1 THEN Amount_Received ELSE 0 END) AS laundering_in_value
+  FROM stg_trans GROUP BY 1, 2
+), stg_accounts AS (
+  SELECT m.Entity_Name, m.Entity_ID, m.Bank_Name, m.Bank_ID, m.Account_Number, m.risk_type,
+    coalesce(i.total_credited, 0) - coalesce(o.total_debited, 0) AS current_balance,
+    CAST(coalesce(o.outgoing_attack_count, 0) + coalesce(i.incoming_attack_count, 0) AS BIGINT) AS used_in_attacks,
+    CAST(coalesce(o.sent_count, 0) + coalesce(i.received_count, 0) AS BIGINT) AS total_transactions,
+    coalesce(o.laundering_out_value, 0) + coalesce(i.laundering_in_value, 0) AS total_laundering_value
+  FROM master m
+  LEFT JOIN out_stats o ON m.Bank_ID = o.Bank_ID AND m.Account_Number = o.Account_Number
+  LEFT JOIN in_stats i ON m.Bank_ID = i.Bank_ID AND m.Account_Number = i.Account_Number
+)
+"""
+
+
+def with_staging(select: str) -> str:
+    """A full query: the staging CTEs followed by ``select``."""
+    return f"WITH {STAGING_CTES}\n{select}"
+
+
+FLAT_PATTERN_ROWS = with_staging("SELECT * FROM flat")
+STAGED_PATTERN_ROWS = with_staging("SELECT * FROM stg_patterns")
+STAGED_LEDGER = with_staging("SELECT * FROM stg_trans")
+ATTEMPTS = with_staging("SELECT * FROM stg_attacks")
+TYPOLOGIES = with_staging("SELECT * FROM ref_attack_patterns")
+REPORT_ROWS = with_staging("SELECT * FROM all_transactions")
+STAGED_ACCOUNTS = with_staging("SELECT * FROM stg_accounts")
+ORPHAN_TRANSFERS = with_staging(
+    """SELECT transaction_id, risk_type, transaction_timestamp, From_Bank, Account, To_Bank, Account_4,
+  Amount_Paid, Payment_Currency, Payment_Format
+FROM all_transactions WHERE Is_Laundering = 1 AND attack_id IS NULL"""
+)
+OUTGOING_TOTALS = with_staging(
+    """SELECT Bank_ID, Account_Number, total_debited, sent_count, outgoing_attack_count, laundering_out_value
+FROM out_stats"""
+)
+INCOMING_TOTALS = with_staging(
+    """SELECT Bank_ID, Account_Number, total_credited, received_count, incoming_attack_count, laundering_in_value
+FROM in_stats"""
+)
