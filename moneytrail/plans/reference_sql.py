@@ -176,3 +176,415 @@ INCOMING_TOTALS = with_staging(
     """SELECT Bank_ID, Account_Number, total_credited, received_count, incoming_attack_count, laundering_in_value
 FROM in_stats"""
 )
+
+# Legs of the staged ledger: payer ('out') and payee ('in') side of every row.
+_LEGS = """
+legs AS (
+  SELECT From_Bank AS bank, Account AS account, 'out' AS role, To_Bank AS cp_bank, Account_4 AS cp_account,
+    Amount_Paid AS amount, Payment_Currency AS currency, Timestamp, Is_Laundering, attack_id,
+    coalesce(From_Bank = To_Bank AND Account = Account_4, false) AS is_self
+  FROM stg_trans
+  UNION ALL
+  SELECT To_Bank, Account_4, 'in', From_Bank, Account, Amount_Received, Receiving_Currency, Timestamp,
+    Is_Laundering, attack_id, coalesce(From_Bank = To_Bank AND Account = Account_4, false)
+  FROM stg_trans
+), known_legs AS (
+  SELECT * FROM legs WHERE bank IS NOT NULL AND account IS NOT NULL
+), master_keys AS (
+  SELECT DISTINCT Bank_ID AS bank, Account_Number AS account FROM master
+  WHERE Bank_ID IS NOT NULL AND Account_Number IS NOT NULL
+)
+"""
+
+
+def _extra(text: str) -> str:
+    """Staging and leg CTEs, then extra CTEs and a final SELECT given together as ``text``."""
+    ctes, select = text.split("\n)\nSELECT", 1)
+    return f"WITH {STAGING_CTES}, {_LEGS}, {ctes}\n)\nSELECT{select}"
+
+
+def with_legs(select: str) -> str:
+    return f"WITH {STAGING_CTES}, {_LEGS}\n{select}"
+
+
+HIGH_ALERT_TOP_AMOUNTS = with_staging(
+    """SELECT * FROM (
+  SELECT CAST(rank() OVER (ORDER BY Amount_Paid DESC NULLS LAST) AS BIGINT) AS amount_rank,
+    transaction_id, attack_id, transaction_timestamp, From_Bank, Account, To_Bank, Account_4,
+    Amount_Paid, Payment_Currency, pattern_name
+  FROM all_transactions
+  WHERE status = 'High Alert' AND transaction_timestamp >= TIMESTAMP '2022-09-01 00:00:00'
+    AND transaction_timestamp < TIMESTAMP '2022-10-01 00:00:00'
+) WHERE amount_rank <= 1000"""
+)
+FLAGGED_ACCOUNT_FLOWS = with_staging(
+    """SELECT From_Bank, Account, To_Bank, Account_4, Payment_Currency, count(*) AS transfers,
+  sum(Amount_Paid) AS amount_paid
+FROM all_transactions WHERE status = 'High Alert'
+GROUP BY From_Bank, Account, To_Bank, Account_4, Payment_Currency"""
+)
+BANK_FLOWS = with_staging(
+    """SELECT From_Bank, To_Bank, Payment_Currency, count(*) AS transfers, sum(Amount_Paid) AS amount_paid,
+  count(*) FILTER (WHERE status = 'High Alert') AS flagged_transfers,
+  sum(Amount_Paid) FILTER (WHERE status = 'High Alert') AS flagged_amount_paid
+FROM all_transactions GROUP BY From_Bank, To_Bank, Payment_Currency"""
+)
+TYPOLOGY_TOTALS = with_staging(
+    """SELECT CASE WHEN attack_id IS NOT NULL THEN pattern_name ELSE 'ORPHAN' END AS pattern_name, Payment_Currency,
+  count(DISTINCT attack_id) AS attacks, count(*) AS transfers,
+  count(*) FILTER (WHERE status = 'High Alert') AS flagged_transfers, sum(Amount_Paid) AS amount_paid
+FROM all_transactions WHERE attack_id IS NOT NULL OR status = 'High Alert'
+GROUP BY 1, 2"""
+)
+MONTHLY_TOTALS = with_staging(
+    """SELECT strftime(transaction_timestamp, '%Y-%m') AS month, risk_type, count(*) AS transfers,
+  count(*) FILTER (WHERE status = 'High Alert') AS alerts,
+  count(*) FILTER (WHERE status = 'High Alert' AND attack_id IS NULL) AS orphans,
+  count(DISTINCT attack_id) AS attacks, coalesce(sum(Amount_Paid), 0) AS amount_paid,
+  coalesce(sum(Amount_Paid) FILTER (WHERE status = 'High Alert'), 0) AS alert_amount_paid
+FROM all_transactions GROUP BY 1, 2"""
+)
+DAILY_ALERTS = _extra(
+    """daily AS (
+  SELECT CAST(transaction_timestamp AS DATE) AS day, count(*) AS transfers,
+    count(*) FILTER (WHERE status = 'High Alert') AS alerts
+  FROM all_transactions WHERE transaction_timestamp IS NOT NULL GROUP BY 1
+), days AS (
+  SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM daily
+)
+SELECT d.day, coalesce(x.transfers, 0) AS transfers, coalesce(x.alerts, 0) AS alerts,
+  CAST(sum(coalesce(x.alerts, 0)) OVER (ORDER BY d.day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS BIGINT) AS alerts_7d
+FROM days d LEFT JOIN daily x USING (day)"""
+)
+LEDGER_ACCOUNT_LIST = with_legs(
+    """SELECT l.bank, l.account, count(*) FILTER (WHERE role = 'out') AS as_payer,
+  count(*) FILTER (WHERE role = 'in') AS as_payee, bool_or(m.bank IS NOT NULL) AS in_master
+FROM known_legs l LEFT JOIN master_keys m ON l.bank = m.bank AND l.account = m.account
+GROUP BY l.bank, l.account"""
+)
+UNKNOWN_ACCOUNT_VOLUME = with_legs(
+    """SELECT bank, account, count(*) FILTER (WHERE role = 'out') AS sent, count(*) FILTER (WHERE role = 'in') AS received,
+  coalesce(sum(amount) FILTER (WHERE role = 'out'), 0) AS amount_out,
+  coalesce(sum(amount) FILTER (WHERE role = 'in'), 0) AS amount_in,
+  count(*) FILTER (WHERE Is_Laundering = 1 AND (role = 'out' OR NOT is_self)) AS flagged
+FROM known_legs l WHERE NOT EXISTS (SELECT 1 FROM master_keys m WHERE m.bank = l.bank AND m.account = l.account)
+GROUP BY bank, account"""
+)
+DORMANT_ACCOUNTS = with_legs(
+    """SELECT Bank_ID AS bank, Account_Number AS account, count(DISTINCT risk_type) AS groups, min(Entity_ID) AS entity_id
+FROM master m WHERE Bank_ID IS NOT NULL AND Account_Number IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM known_legs l WHERE l.bank = m.Bank_ID AND l.account = m.Account_Number)
+GROUP BY 1, 2"""
+)
+SELF_TRANSFER_TOTALS = with_staging(
+    """SELECT From_Bank AS bank, Account AS account, count(*) AS transfers,
+  count(*) FILTER (WHERE Is_Laundering = 1) AS flagged, sum(Amount_Paid) AS amount_paid,
+  coalesce(list_sort(list_distinct(list(Payment_Format) FILTER (WHERE Payment_Format IS NOT NULL))), []) AS formats
+FROM stg_trans WHERE From_Bank IS NOT NULL AND Account IS NOT NULL AND From_Bank = To_Bank AND Account = Account_4
+GROUP BY 1, 2"""
+)
+CURRENCY_BALANCES = with_legs(
+    """SELECT bank, account, currency, coalesce(sum(amount) FILTER (WHERE role = 'out'), 0) AS debited,
+  coalesce(sum(amount) FILTER (WHERE role = 'in'), 0) AS credited,
+  coalesce(sum(amount) FILTER (WHERE role = 'in'), 0) - coalesce(sum(amount) FILTER (WHERE role = 'out'), 0) AS net,
+  count(*) AS legs
+FROM legs GROUP BY bank, account, currency"""
+)
+ATTEMPT_EXPOSURE = with_legs(
+    """SELECT bank, account, count(DISTINCT attack_id) AS attempts,
+  coalesce(sum(amount) FILTER (WHERE Is_Laundering = 1 AND role = 'out'), 0) AS flagged_value_out,
+  coalesce(sum(amount) FILTER (WHERE Is_Laundering = 1 AND role = 'in'), 0) AS flagged_value_in
+FROM known_legs GROUP BY bank, account HAVING count(attack_id) > 0"""
+)
+ACTIVITY_SPANS = with_legs(
+    """SELECT bank, account, min(Timestamp) AS first_time, max(Timestamp) AS last_time,
+  count(DISTINCT CAST(Timestamp AS DATE)) AS active_days,
+  count(DISTINCT CASE WHEN cp_bank IS NOT NULL AND cp_account IS NOT NULL
+    AND NOT (cp_bank = bank AND cp_account = account) THEN cp_bank || '|' || cp_account END) AS counterparties
+FROM known_legs GROUP BY bank, account"""
+)
+HUB_ACCOUNTS = _extra(
+    """act AS (
+  SELECT bank, account, count(*) AS legs, count(*) FILTER (WHERE Is_Laundering = 1) AS flagged_legs,
+    count(DISTINCT CASE WHEN cp_bank IS NOT NULL AND cp_account IS NOT NULL
+      AND NOT (cp_bank = bank AND cp_account = account) THEN cp_bank || '|' || cp_account END) AS counterparties
+  FROM known_legs GROUP BY bank, account
+)
+SELECT * FROM (
+  SELECT CAST(rank() OVER (ORDER BY counterparties DESC) AS BIGINT) AS hub_rank, a.bank, a.account, counterparties, legs,
+    flagged_legs, m.bank IS NOT NULL AS in_master
+  FROM act a LEFT JOIN master_keys m ON a.bank = m.bank AND a.account = m.account
+) WHERE hub_rank <= 100"""
+)
+BANK_EXPOSURE = _extra(
+    """sides AS (
+  SELECT From_Bank AS bank, true AS out, Amount_Paid AS amount, Is_Laundering FROM stg_trans
+  UNION ALL SELECT To_Bank, false, Amount_Received, Is_Laundering FROM stg_trans
+)
+SELECT bank, count(*) FILTER (WHERE out) AS sent, count(*) FILTER (WHERE NOT out) AS received,
+  count(*) FILTER (WHERE out AND Is_Laundering = 1) AS flagged_sent,
+  count(*) FILTER (WHERE NOT out AND Is_Laundering = 1) AS flagged_received,
+  coalesce(sum(amount) FILTER (WHERE out AND Is_Laundering = 1), 0) AS flagged_value_out,
+  coalesce(sum(amount) FILTER (WHERE NOT out AND Is_Laundering = 1), 0) AS flagged_value_in,
+  (count(*) FILTER (WHERE Is_Laundering = 1)) / count(*) AS flagged_share
+FROM sides WHERE bank IS NOT NULL GROUP BY bank"""
+)
+FORMAT_TOTALS = with_staging(
+    """SELECT risk_type, Payment_Format, count(*) AS transfers, count(*) FILTER (WHERE Is_Laundering = 1) AS flagged,
+  (count(*) FILTER (WHERE Is_Laundering = 1)) / count(*) AS flagged_rate, coalesce(sum(Amount_Paid), 0) AS amount_paid,
+  coalesce(sum(Amount_Paid) FILTER (WHERE Is_Laundering = 1), 0) AS flagged_amount_paid
+FROM stg_trans GROUP BY 1, 2"""
+)
+REPEATED_PAIRS = with_staging(
+    """SELECT From_Bank AS from_bank, Account AS from_account, To_Bank AS to_bank, Account_4 AS to_account,
+  count(*) AS transfers, count(*) FILTER (WHERE Is_Laundering = 1) AS flagged, sum(Amount_Paid) AS amount_paid,
+  min(Timestamp) AS first_time, max(Timestamp) AS last_time
+FROM stg_trans WHERE From_Bank IS NOT NULL AND Account IS NOT NULL AND To_Bank IS NOT NULL AND Account_4 IS NOT NULL
+GROUP BY 1, 2, 3, 4 HAVING count(*) >= 2"""
+)
+CONVERSION_RATES = with_staging(
+    """SELECT Payment_Currency, Receiving_Currency, count(*) AS transfers, sum(Amount_Paid) AS paid,
+  sum(Amount_Received) AS received, count(*) FILTER (WHERE Is_Laundering = 1) AS flagged,
+  median(CASE WHEN Amount_Received IS NOT NULL AND Amount_Paid > 0 THEN Amount_Received / Amount_Paid END) AS median_rate
+FROM stg_trans WHERE Payment_Currency IS NOT NULL AND Receiving_Currency IS NOT NULL
+  AND Payment_Currency <> Receiving_Currency
+GROUP BY 1, 2"""
+)
+UNFLAGGED_ATTEMPT_ROWS = with_staging(
+    """SELECT transaction_id, attack_id, risk_type, Timestamp, From_Bank, Account, To_Bank, Account_4, Amount_Paid, Is_Laundering
+FROM stg_trans WHERE attack_id IS NOT NULL AND Is_Laundering IS DISTINCT FROM 1"""
+)
+DUPLICATE_KEYS = with_staging(
+    """SELECT Timestamp, From_Bank, Account, To_Bank, Account_4, Amount_Paid, count(*) AS copies,
+  count(DISTINCT risk_type) AS groups,
+  count(DISTINCT coalesce(CAST(Is_Laundering AS VARCHAR), 'null')) > 1 AS flag_conflict,
+  max(risk_type) FILTER (WHERE copy_rank = 1) AS survivor_risk_type,
+  max(Is_Laundering) FILTER (WHERE copy_rank = 1) AS survivor_flag
+FROM ranked GROUP BY Timestamp, From_Bank, Account, To_Bank, Account_4, Amount_Paid HAVING count(*) >= 2"""
+)
+CROSS_GROUP_KEYS = _extra(
+    f"""keyed AS (
+  SELECT Timestamp, count(*) FILTER (WHERE risk_type = 'HI') AS hi, count(*) FILTER (WHERE risk_type = 'LI') AS li,
+    count(*) FILTER (WHERE risk_type = 'HI' AND Is_Laundering = 1) AS hf,
+    count(*) FILTER (WHERE risk_type = 'LI' AND Is_Laundering = 1) AS lf
+  FROM transfers GROUP BY Timestamp, From_Bank, Account, To_Bank, Account_4, Amount_Paid
+)
+SELECT strftime({_time('Timestamp')}, '%Y-%m') AS month, count(*) AS keys,
+  count(*) FILTER (WHERE hf > 0 AND lf = 0) AS flagged_in_hi_only,
+  count(*) FILTER (WHERE hf = 0 AND lf > 0) AS flagged_in_li_only,
+  count(*) FILTER (WHERE hf > 0 AND lf > 0) AS flagged_in_both
+FROM keyed WHERE hi > 0 AND li > 0 GROUP BY 1"""
+)
+SHARED_TRANSACTION_IDS = with_staging(
+    f"""SELECT {_tid()} AS transaction_id, count(*) AS survivors, count(DISTINCT risk_type) AS groups,
+  count(DISTINCT coalesce(From_Bank, '<null>') || '/' || coalesce(To_Bank, '<null>')) AS raw_bank_spellings
+FROM ranked WHERE copy_rank = 1 GROUP BY 1 HAVING count(*) >= 2"""
+)
+ATTEMPT_TOTALS = _extra(
+    """arows AS (
+  SELECT s.*, a.attack_n, a.pattern_name FROM stg_trans s JOIN stg_attacks a ON s.attack_id = a.attack_id
+), accts AS (
+  SELECT attack_id, count(DISTINCT k) AS accounts FROM (
+    SELECT attack_id, From_Bank || '|' || Account AS k FROM arows UNION ALL SELECT attack_id, To_Bank || '|' || Account_4 FROM arows
+  ) WHERE k IS NOT NULL GROUP BY 1
+)
+SELECT r.attack_id, risk_type, attack_n, pattern_name, count(*) AS transfers, coalesce(any_value(c.accounts), 0) AS accounts,
+  sum(Amount_Paid) AS amount_paid, min(Timestamp) AS first_time, max(Timestamp) AS last_time,
+  CAST(date_diff('minute', min(Timestamp), max(Timestamp)) AS BIGINT) AS duration_minutes
+FROM arows r LEFT JOIN accts c ON r.attack_id = c.attack_id GROUP BY r.attack_id, risk_type, attack_n, pattern_name"""
+)
+ATTEMPT_ACCOUNT_ROLES = _extra(
+    """arows AS (
+  SELECT s.*, a.attack_n FROM stg_trans s JOIN stg_attacks a ON s.attack_id = a.attack_id
+), l AS (
+  SELECT attack_id, risk_type, attack_n, From_Bank AS bank, Account AS account, 1 AS s, 0 AS r FROM arows
+  UNION ALL SELECT attack_id, risk_type, attack_n, To_Bank, Account_4, 0, 1 FROM arows
+)
+SELECT attack_id, risk_type, attack_n, bank, account, sum(s) AS sent, sum(r) AS received,
+  CASE WHEN sum(r) = 0 THEN 'source' WHEN sum(s) = 0 THEN 'sink' ELSE 'intermediary' END AS role
+FROM l WHERE bank IS NOT NULL AND account IS NOT NULL GROUP BY 1, 2, 3, 4, 5"""
+)
+REPEATED_LISTINGS = with_staging(
+    """SELECT risk_type, transaction_id, count(*) AS listings, count(DISTINCT attack_n) AS attempts,
+  list_sort(list_distinct(list(attack_n))) AS attack_ns
+FROM stg_patterns GROUP BY 1, 2 HAVING count(*) >= 2"""
+)
+UNMATCHED_LOG_ROWS = with_staging(
+    """SELECT risk_type, line_no, attack_n, pattern_name, transaction_id, Timestamp, From_Bank, Account, To_Bank,
+  Account_4, Amount_Paid
+FROM stg_patterns p WHERE NOT EXISTS (
+  SELECT 1 FROM survivors s WHERE s.transaction_id = p.transaction_id AND s.risk_type = p.risk_type)"""
+)
+FLAGGED_TWO_HOP_PAIRS = with_staging(
+    """SELECT a.To_Bank AS via_bank, a.Account_4 AS via_account, a.transaction_id AS first_id, a.Timestamp AS first_time,
+  a.Amount_Paid AS first_amount, b.transaction_id AS second_id, b.Timestamp AS second_time, b.Amount_Paid AS second_amount
+FROM stg_trans a JOIN stg_trans b ON a.To_Bank = b.From_Bank AND a.Account_4 = b.Account
+WHERE a.Is_Laundering = 1 AND b.Is_Laundering = 1 AND a.Timestamp < b.Timestamp"""
+)
+
+# Brute-force statements of the shape and graph queries: direct self-joins and
+# recursive paths, feasible on small tables only.
+_SHAPE_ROWS = """
+shape_rows AS (
+  SELECT *, From_Bank || '|' || Account AS src, To_Bank || '|' || Account_4 AS dst,
+    row_number() OVER () AS rid
+  FROM stg_trans
+  WHERE Timestamp IS NOT NULL AND From_Bank IS NOT NULL AND Account IS NOT NULL
+    AND To_Bank IS NOT NULL AND Account_4 IS NOT NULL AND NOT (From_Bank = To_Bank AND Account = Account_4)
+)
+"""
+
+
+def _shape(text: str) -> str:
+    ctes, select = text.split("\n)\nSELECT", 1)
+    return f"WITH {STAGING_CTES}, {_SHAPE_ROWS}, {ctes}\n)\nSELECT{select}"
+
+
+def _fan(me_bank: str, me_acct: str, cp_bank: str, cp_acct: str, out_col: str) -> str:
+    return _shape(
+        f"""n AS (
+  SELECT r.{me_bank} AS bank, r.{me_acct} AS account, r.Timestamp AS t,
+    count(DISTINCT q.{cp_bank} || '|' || q.{cp_acct}) AS n
+  FROM shape_rows r JOIN shape_rows q ON q.{me_bank} = r.{me_bank} AND q.{me_acct} = r.{me_acct}
+    AND q.Timestamp > r.Timestamp - INTERVAL 24 HOUR AND q.Timestamp <= r.Timestamp
+  GROUP BY 1, 2, 3
+), peak AS (
+  SELECT bank, account, max(n) AS mx FROM n GROUP BY 1, 2
+), flagged AS (
+  SELECT {me_bank} AS bank, {me_acct} AS account, count(*) FILTER (WHERE Is_Laundering = 1) AS flagged_rows
+  FROM shape_rows GROUP BY 1, 2
+)
+SELECT p.bank, p.account, p.mx AS {out_col}, min(n.t) AS first_reached, any_value(f.flagged_rows) AS flagged_rows
+FROM peak p JOIN n ON n.bank = p.bank AND n.account = p.account AND n.n = p.mx
+JOIN flagged f ON f.bank = p.bank AND f.account = p.account
+WHERE p.mx >= 5 GROUP BY p.bank, p.account, p.mx"""
+    )
+
+
+FAN_OUT_PEAKS = _fan("From_Bank", "Account", "To_Bank", "Account_4", "max_distinct_payees")
+FAN_IN_PEAKS = _fan("To_Bank", "Account_4", "From_Bank", "Account", "max_distinct_payers")
+
+PASS_THROUGH_CREDITS = _shape(
+    """credits AS (
+  SELECT rid, To_Bank AS bank, Account_4 AS account, Receiving_Currency AS cur, Timestamp AS t, Amount_Received AS amt
+  FROM shape_rows WHERE Amount_Received > 0
+), judged AS (
+  SELECT c.bank, c.account,
+    coalesce((SELECT sum(CAST(o.Amount_Paid AS DECIMAL(38,6))) FROM shape_rows o
+      WHERE o.From_Bank = c.bank AND o.Account = c.account AND o.Payment_Currency = c.cur
+        AND o.Timestamp > c.t AND o.Timestamp <= c.t + INTERVAL 24 HOUR), 0)
+      >= CAST(0.9 AS DECIMAL(38,6)) * CAST(c.amt AS DECIMAL(38,6)) AS passes
+  FROM credits c
+)
+SELECT bank, account, count(*) AS credits, count(*) FILTER (WHERE passes) AS passed,
+  (count(*) FILTER (WHERE passes)) / count(*) AS pass_ratio
+FROM judged GROUP BY 1, 2 HAVING count(*) FILTER (WHERE passes) >= 3"""
+)
+
+
+def _paths(forward: bool) -> str:
+    src, dst = ("src", "dst") if forward else ("dst", "src")
+    cmp_ = ">" if forward else "<"
+    best = "min" if forward else "max"
+    names = ("seed", "first_arrival") if forward else ("target", "last_departure")
+    return f"""WITH RECURSIVE {STAGING_CTES}, e AS (
+  SELECT DISTINCT From_Bank || '|' || Account AS src, To_Bank || '|' || Account_4 AS dst, transaction_timestamp AS t
+  FROM all_transactions
+  WHERE status = 'High Alert' AND transaction_timestamp IS NOT NULL AND From_Bank IS NOT NULL AND Account IS NOT NULL
+    AND To_Bank IS NOT NULL AND Account_4 IS NOT NULL
+), paths(seed, node, t, hops) AS (
+  SELECT {src}, {dst}, t, 1 FROM e
+  UNION
+  SELECT p.seed, e.{dst}, e.t, p.hops + 1 FROM paths p JOIN e ON e.{src} = p.node AND e.t {cmp_} p.t WHERE p.hops < 4
+)
+SELECT split_part(seed, '|', 1) AS {names[0]}_bank, substr(seed, strpos(seed, '|') + 1) AS {names[0]}_account,
+  split_part(node, '|', 1) AS bank, substr(node, strpos(node, '|') + 1) AS account,
+  CAST(min(hops) AS INTEGER) AS hops, {best}(t) AS {names[1]}
+FROM paths GROUP BY seed, node"""
+
+
+FLAGGED_REACH_FORWARD = _paths(True)
+FLAGGED_REACH_BACKWARD = _paths(False)
+
+CYCLES_BRUTE_FORCE = _shape(
+    """r AS (
+  SELECT From_Bank || '|' || Account AS src, To_Bank || '|' || Account_4 AS dst, Timestamp AS t,
+    Is_Laundering AS f, transaction_id AS id
+  FROM survivors
+  WHERE Timestamp IS NOT NULL AND From_Bank IS NOT NULL AND Account IS NOT NULL
+    AND To_Bank IS NOT NULL AND Account_4 IS NOT NULL AND NOT (From_Bank = To_Bank AND Account = Account_4)
+)
+SELECT [a.src, b.src] AS accounts, 2 AS hops, a.t AS start_time, b.t AS end_time,
+  CAST(coalesce(a.f = 1, false) AS INT) + CAST(coalesce(b.f = 1, false) AS INT) AS flagged_hops, [a.id, b.id] AS ids
+FROM r a JOIN r b ON a.dst = b.src AND b.dst = a.src
+WHERE a.t < b.t AND b.t <= a.t + INTERVAL 72 HOUR
+UNION ALL
+SELECT [a.src, b.src, c.src], 3, a.t, c.t,
+  CAST(coalesce(a.f = 1, false) AS INT) + CAST(coalesce(b.f = 1, false) AS INT) + CAST(coalesce(c.f = 1, false) AS INT),
+  [a.id, b.id, c.id]
+FROM r a JOIN r b ON a.dst = b.src JOIN r c ON b.dst = c.src AND c.dst = a.src
+WHERE a.t < b.t AND b.t < c.t AND c.t <= a.t + INTERVAL 72 HOUR AND a.src <> b.dst
+UNION ALL
+SELECT [a.src, b.src, c.src, d.src], 4, a.t, d.t,
+  CAST(coalesce(a.f = 1, false) AS INT) + CAST(coalesce(b.f = 1, false) AS INT) + CAST(coalesce(c.f = 1, false) AS INT)
+    + CAST(coalesce(d.f = 1, false) AS INT),
+  [a.id, b.id, c.id, d.id]
+FROM r a JOIN r b ON a.dst = b.src JOIN r c ON b.dst = c.src JOIN r d ON c.dst = d.src AND d.dst = a.src
+WHERE a.t < b.t AND b.t < c.t AND c.t < d.t AND d.t <= a.t + INTERVAL 72 HOUR
+  AND a.src <> c.src AND b.src <> d.src"""
+)
+
+SCATTER_GATHER_BRUTE_FORCE = f"""WITH {STAGING_CTES}, legs AS (
+  SELECT From_Bank || '|' || Account AS src, To_Bank || '|' || Account_4 AS dst, Timestamp AS t,
+    Is_Laundering = 1 AS flag, row_number() OVER () AS rid
+  FROM stg_trans
+  WHERE Timestamp IS NOT NULL AND From_Bank IS NOT NULL AND Account IS NOT NULL AND To_Bank IS NOT NULL
+    AND Account_4 IS NOT NULL
+), links AS (
+  SELECT a.src AS s, b.dst AS d, a.dst AS m, a.rid AS r1, a.flag AS f1, b.rid AS r2, b.flag AS f2
+  FROM legs a JOIN legs b ON a.dst = b.src
+  WHERE a.t < b.t AND b.t <= a.t + INTERVAL 72 HOUR AND a.src <> b.dst AND a.dst <> a.src AND a.dst <> b.dst
+), pairs AS (
+  SELECT s, d, count(DISTINCT m) AS intermediaries FROM links GROUP BY 1, 2 HAVING count(DISTINCT m) >= 3
+), used AS (
+  SELECT l.s, l.d, l.r1 AS rid, l.f1 AS flag FROM links l JOIN pairs USING (s, d)
+  UNION SELECT l.s, l.d, l.r2, l.f2 FROM links l JOIN pairs USING (s, d)
+)
+SELECT split_part(p.s, '|', 1) AS source_bank, substr(p.s, strpos(p.s, '|') + 1) AS source_account,
+  split_part(p.d, '|', 1) AS sink_bank, substr(p.d, strpos(p.d, '|') + 1) AS sink_account,
+  p.intermediaries, (SELECT count(*) FROM used u WHERE u.s = p.s AND u.d = p.d AND u.flag) AS flagged_legs
+FROM pairs p"""
+
+FLAGGED_RINGS = f"""WITH RECURSIVE {STAGING_CTES}, e AS (
+  SELECT From_Bank || '|' || Account AS u, To_Bank || '|' || Account_4 AS v FROM stg_trans
+  WHERE Is_Laundering = 1 AND From_Bank IS NOT NULL AND Account IS NOT NULL AND To_Bank IS NOT NULL
+    AND Account_4 IS NOT NULL
+), und AS (
+  SELECT u, v FROM e UNION SELECT v, u FROM e
+), reach(node, other) AS (
+  SELECT u, u FROM und UNION SELECT u, v FROM und
+  UNION
+  SELECT r.node, und.v FROM reach r JOIN und ON und.u = r.other
+), comp AS (
+  SELECT node, min(other) AS component FROM reach GROUP BY node
+), sizes AS (
+  SELECT component, count(*) AS component_accounts FROM comp GROUP BY 1
+), rows_in AS (
+  SELECT c.component, count(*) AS component_transfers FROM e JOIN comp c ON c.node = e.u GROUP BY 1
+)
+SELECT split_part(c.node, '|', 1) AS bank, substr(c.node, strpos(c.node, '|') + 1) AS account, c.component,
+  s.component_accounts, coalesce(r.component_transfers, 0) AS component_transfers
+FROM comp c JOIN sizes s USING (component) LEFT JOIN rows_in r USING (component)"""
+
+BLOCK_AUDIT = with_staging(
+    """SELECT b.risk_type, CAST(b.attack_n AS BIGINT) AS attack_n, b.line_no AS first_line_no, b.text AS header,
+  CASE WHEN strpos(b.text, '-') = 0 THEN 'Unknown Pattern'
+       ELSE trim(split_part(substr(b.text, strpos(b.text, '-') + 1), ':', 1)) END AS pattern_name,
+  (SELECT count(*) FROM block_lines d WHERE d.risk_type = b.risk_type AND d.attack_n = b.attack_n) AS data_lines,
+  (SELECT count(*) FROM flat f WHERE f.risk_type = b.risk_type AND f.attack_n = b.attack_n) AS valid_rows,
+  (SELECT count(*) FROM block_lines d WHERE d.risk_type = b.risk_type AND d.attack_n = b.attack_n)
+    - (SELECT count(*) FROM flat f WHERE f.risk_type = b.risk_type AND f.attack_n = b.attack_n) AS quarantined,
+  EXISTS (SELECT 1 FROM blocked x WHERE x.risk_type = b.risk_type AND x.attack_n = b.attack_n AND x.kind = 2
+    AND x.prev_kind = 1) AS has_end
+FROM blocked b WHERE b.kind = 1"""
+)
