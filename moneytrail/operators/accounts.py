@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moneytrail.functions.money import money_diff0, money_sum, money_sum0
+
 from moneytrail.functions.cleaning import clean_bank, strip_ws
 
 ACCOUNT_OUTPUT_COLUMNS = [
@@ -30,10 +32,10 @@ def outgoing_stats(staged: DataFrame) -> DataFrame:
     """Per clean payer: amount debited, transfers sent, attempts and laundered value sent."""
     flagged = F.col("Is_Laundering") == 1
     return staged.groupBy(F.col("From_Bank").alias("Bank_ID"), F.col("Account").alias("Account_Number")).agg(
-        F.sum("Amount_Paid").alias("total_debited"),
+        money_sum("Amount_Paid").alias("total_debited"),
         F.count("*").alias("sent_count"),
         F.count_distinct("attack_id").alias("outgoing_attack_count"),
-        F.coalesce(F.sum(F.when(flagged, F.col("Amount_Paid"))), F.lit(0.0)).alias("laundering_out_value"),
+        money_sum0(F.when(flagged, F.col("Amount_Paid"))).alias("laundering_out_value"),
     )
 
 
@@ -41,10 +43,10 @@ def incoming_stats(staged: DataFrame) -> DataFrame:
     """Per clean payee: amount credited, transfers received, attempts and laundered value received."""
     flagged = F.col("Is_Laundering") == 1
     return staged.groupBy(F.col("To_Bank").alias("Bank_ID"), F.col("Account_4").alias("Account_Number")).agg(
-        F.sum("Amount_Received").alias("total_credited"),
+        money_sum("Amount_Received").alias("total_credited"),
         F.count("*").alias("received_count"),
         F.count_distinct("attack_id").alias("incoming_attack_count"),
-        F.coalesce(F.sum(F.when(flagged, F.col("Amount_Received"))), F.lit(0.0)).alias("laundering_in_value"),
+        money_sum0(F.when(flagged, F.col("Amount_Received"))).alias("laundering_in_value"),
     )
 
 
@@ -86,13 +88,10 @@ def account_measures(staged: DataFrame, by_group: bool = False) -> DataFrame:
     is_in = F.col("role") == "in"
     flagged = F.col("Is_Laundering") == 1
     return legs.groupBy(*keys).agg(
-        (
-            F.coalesce(F.sum(F.when(is_in, F.col("amount"))), F.lit(0.0))
-            - F.coalesce(F.sum(F.when(~is_in, F.col("amount"))), F.lit(0.0))
-        ).alias("current_balance"),
+        money_diff0(F.when(is_in, F.col("amount")), F.when(~is_in, F.col("amount"))).alias("current_balance"),
         F.count_distinct("role", "attack_id").alias("used_in_attacks"),
         F.count("*").alias("total_transactions"),
-        F.coalesce(F.sum(F.when(flagged, F.col("amount"))), F.lit(0.0)).alias("total_laundering_value"),
+        money_sum0(F.when(flagged, F.col("amount"))).alias("total_laundering_value"),
     )
 
 
@@ -126,3 +125,43 @@ def stage_accounts_by_group(master: DataFrame, staged: DataFrame) -> DataFrame:
         "Entity_Name", "Entity_ID", "Bank_Name", "Bank_ID", "Account_Number", "risk_type"
     ).distinct()
     return with_account_measures(clean, account_measures(staged, by_group=True), by_group=True)
+
+
+def entity_rollup(staged_accounts: DataFrame) -> DataFrame:
+    """Account measures summed per owning entity over its distinct (bank, account) pairs."""
+    rows = staged_accounts.where(F.col("Entity_ID").isNotNull())
+    names = rows.groupBy("Entity_ID").agg(F.min("Entity_Name").alias("entity_name"))
+    distinct_accounts = rows.dropDuplicates(["Entity_ID", "Bank_ID", "Account_Number"])
+    sums = distinct_accounts.groupBy("Entity_ID").agg(
+        F.count("*").alias("accounts"),
+        money_sum("current_balance").alias("balance"),
+        money_sum("total_laundering_value").alias("laundering_value"),
+        F.sum("total_transactions").alias("transactions"),
+    )
+    return sums.join(names, "Entity_ID").select(
+        "Entity_ID", "entity_name", "accounts", "balance", "laundering_value", "transactions"
+    )
+
+
+def top_laundering_accounts(staged_accounts: DataFrame, k: int = 100) -> DataFrame:
+    """Per group, the master accounts with the highest laundering value; ties at the cut all appear.
+
+    Filtering on ``rank() <= k`` lets Spark keep only the top rows of each
+    group in every input partition before the shuffle.
+    """
+    from pyspark.sql import Window
+
+    rows = staged_accounts.distinct().where(F.col("total_laundering_value") > 0)
+    w = Window.partitionBy("risk_type").orderBy(F.col("total_laundering_value").desc())
+    ranked = rows.withColumn("value_rank", F.rank().over(w)).where(F.col("value_rank") <= k)
+    return ranked.select(
+        "risk_type",
+        F.col("value_rank").cast("long").alias("value_rank"),
+        "Bank_ID",
+        "Account_Number",
+        "Entity_ID",
+        "Entity_Name",
+        "total_laundering_value",
+        "used_in_attacks",
+        "total_transactions",
+    )

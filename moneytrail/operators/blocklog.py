@@ -60,7 +60,7 @@ def clean_lines(log: DataFrame) -> DataFrame:
     )
 
 
-def assign_blocks(lines: DataFrame, chunk_bits: int = DEFAULT_CHUNK_BITS) -> DataFrame:
+def assign_blocks(lines: DataFrame, chunk_bits: int = DEFAULT_CHUNK_BITS, carry: DataFrame | None = None) -> DataFrame:
     """Number the blocks of each group and find the marker each line lies under.
 
     Input: ``risk_type, line_no, text, kind`` (see :func:`clean_lines`).
@@ -68,6 +68,11 @@ def assign_blocks(lines: DataFrame, chunk_bits: int = DEFAULT_CHUNK_BITS) -> Dat
     ``prev_kind`` / ``prev_header``: kind and text of the last marker strictly
     before the line (NULL when none). A data line is inside block ``attack_n``
     exactly when ``prev_kind`` is BEGIN.
+
+    ``carry`` continues logs whose earlier lines were processed before (a
+    stream): one row per group with ``begins_before`` (BEGIN lines already
+    seen) and ``open_marker`` (the last marker seen, a struct of pos, kind and
+    header). See :func:`carry_after`.
     """
     is_begin = F.when(F.col("kind") == BEGIN, 1).otherwise(0)
     marker = F.when(
@@ -100,6 +105,14 @@ def assign_blocks(lines: DataFrame, chunk_bits: int = DEFAULT_CHUNK_BITS) -> Dat
         )
     )
 
+    if carry is not None:
+        # One row per group: small by construction, so it is joined by broadcast.
+        chunks = chunks.join(F.broadcast(carry), "risk_type", "left").select(
+            "risk_type",
+            "chunk",
+            (F.col("begin_offset") + F.coalesce("begins_before", F.lit(0))).alias("begin_offset"),
+            F.coalesce("carried_marker", "open_marker").alias("carried_marker"),
+        )
     prev = F.coalesce(F.col("prev_in_chunk"), F.col("carried_marker"))
     return x.join(chunks, ["risk_type", "chunk"]).select(
         "risk_type",
@@ -112,6 +125,29 @@ def assign_blocks(lines: DataFrame, chunk_bits: int = DEFAULT_CHUNK_BITS) -> Dat
     )
 
 
+def carry_after(lines: DataFrame, carry: DataFrame | None = None) -> DataFrame:
+    """Per group, the block state after ``lines``: BEGIN lines so far and the last marker."""
+    marker = F.when(
+        F.col("kind").isNotNull(),
+        F.struct(
+            F.col("line_no").alias("pos"),
+            F.col("kind").alias("kind"),
+            F.when(F.col("kind") == BEGIN, F.col("text")).alias("header"),
+        ),
+    )
+    now = lines.groupBy("risk_type").agg(
+        F.sum(F.when(F.col("kind") == BEGIN, 1).otherwise(0)).cast("long").alias("batch_begins"),
+        F.max(marker).alias("batch_marker"),
+    )
+    if carry is None:
+        return now.select("risk_type", F.col("batch_begins").alias("begins_before"), F.col("batch_marker").alias("open_marker"))
+    return now.join(carry, "risk_type", "full").select(
+        "risk_type",
+        (F.coalesce("begins_before", F.lit(0)) + F.coalesce("batch_begins", F.lit(0))).cast("long").alias("begins_before"),
+        F.coalesce("batch_marker", "open_marker").alias("open_marker"),
+    )
+
+
 def header_fields(header: Column) -> tuple[Column, Column]:
     """pattern_name and attack_details of a BEGIN line.
 
@@ -167,9 +203,9 @@ def transfer_fields(text: Column) -> list[Column]:
     return out
 
 
-def block_data_lines(log: DataFrame, chunk_bits: int = DEFAULT_CHUNK_BITS) -> DataFrame:
+def block_data_lines(log: DataFrame, chunk_bits: int = DEFAULT_CHUNK_BITS, carry: DataFrame | None = None) -> DataFrame:
     """Every non-marker line inside a block, with its block number, header fields and validity."""
-    blocked = assign_blocks(clean_lines(log), chunk_bits)
+    blocked = assign_blocks(clean_lines(log), chunk_bits, carry)
     inside = blocked.where(F.col("kind").isNull() & (F.col("prev_kind") == BEGIN))
     return with_block_metadata(inside).withColumn("valid", valid_transfer_line(F.col("text")))
 

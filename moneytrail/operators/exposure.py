@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moneytrail.functions.money import money_diff0, money_sum, money_sum0
+
 from moneytrail.operators.ledger import dedup_transactions, with_copy_rank, with_transaction_id
 from moneytrail.functions.cleaning import parse_event_time
 from moneytrail.schemas import DEDUP_KEY
@@ -15,7 +17,7 @@ def _flagged() -> F.Column:
 
 
 def _sum0(c: F.Column) -> F.Column:
-    return F.coalesce(F.sum(c), F.lit(0.0))
+    return money_sum0(c)
 
 
 def _known(bank: str, account: str) -> F.Column:
@@ -122,7 +124,7 @@ def self_transfers(staged: DataFrame) -> DataFrame:
     return rows.groupBy(F.col("From_Bank").alias("bank"), F.col("Account").alias("account")).agg(
         F.count("*").alias("transfers"),
         F.count_if(_flagged()).alias("flagged"),
-        F.sum("Amount_Paid").alias("amount_paid"),
+        money_sum("Amount_Paid").alias("amount_paid"),
         F.array_sort(F.collect_set("Payment_Format")).alias("formats"),
     )
 
@@ -257,7 +259,7 @@ def account_pair_frequency(staged: DataFrame, min_transfers: int = 2) -> DataFra
         .agg(
             F.count("*").alias("transfers"),
             F.count_if(_flagged()).alias("flagged"),
-            F.sum("Amount_Paid").alias("amount_paid"),
+            money_sum("Amount_Paid").alias("amount_paid"),
             F.min("Timestamp").alias("first_time"),
             F.max("Timestamp").alias("last_time"),
         )
@@ -278,8 +280,8 @@ def currency_conversion_transfers(staged: DataFrame) -> DataFrame:
     )
     return rows.groupBy("Payment_Currency", "Receiving_Currency").agg(
         F.count("*").alias("transfers"),
-        F.sum("Amount_Paid").alias("paid"),
-        F.sum("Amount_Received").alias("received"),
+        money_sum("Amount_Paid").alias("paid"),
+        money_sum("Amount_Received").alias("received"),
         F.count_if(_flagged()).alias("flagged"),
         F.median(rate).alias("median_rate"),
     )

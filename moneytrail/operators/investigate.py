@@ -15,6 +15,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moneytrail.functions.money import money_diff0, money_sum, money_sum0
+
 from moneytrail.operators.ordering import number_in_time_order
 
 ALERT = "High Alert"
@@ -30,7 +32,7 @@ def _flagged() -> F.Column:
 
 
 def _sum0(c: F.Column) -> F.Column:
-    return F.coalesce(F.sum(c), F.lit(0.0))
+    return money_sum0(c)
 
 
 def _prune_months(report: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
@@ -81,7 +83,7 @@ def network_flow_accounts(report: DataFrame) -> DataFrame:
     return (
         report.where(_alert())
         .groupBy("From_Bank", "Account", "To_Bank", "Account_4", "Payment_Currency")
-        .agg(F.count("*").alias("transfers"), F.sum("Amount_Paid").alias("amount_paid"))
+        .agg(F.count("*").alias("transfers"), money_sum("Amount_Paid").alias("amount_paid"))
     )
 
 
@@ -89,9 +91,9 @@ def network_flow_banks(report: DataFrame) -> DataFrame:
     """Bank-to-bank flow of all and of High Alert money per payment currency."""
     return report.groupBy("From_Bank", "To_Bank", "Payment_Currency").agg(
         F.count("*").alias("transfers"),
-        F.sum("Amount_Paid").alias("amount_paid"),
+        money_sum("Amount_Paid").alias("amount_paid"),
         F.count_if(_alert()).alias("flagged_transfers"),
-        F.sum(F.when(_alert(), F.col("Amount_Paid"))).alias("flagged_amount_paid"),
+        money_sum(F.when(_alert(), F.col("Amount_Paid"))).alias("flagged_amount_paid"),
     )
 
 
@@ -185,7 +187,7 @@ def typology_breakdown(report: DataFrame, names: list[str] | None = None) -> Dat
         F.count_distinct("attack_id").alias("attacks"),
         F.count("*").alias("transfers"),
         F.count_if(_alert()).alias("flagged_transfers"),
-        F.sum("Amount_Paid").alias("amount_paid"),
+        money_sum("Amount_Paid").alias("amount_paid"),
     )
 
 

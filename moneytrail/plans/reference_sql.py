@@ -129,21 +129,21 @@ lines AS (
     {_strip('Account_Number')} AS Account_Number, risk_type
   FROM bank_accounts
 ), out_stats AS (
-  SELECT From_Bank AS Bank_ID, Account AS Account_Number, sum(Amount_Paid) AS total_debited,
+  SELECT From_Bank AS Bank_ID, Account AS Account_Number, sum(CAST(CAST(Amount_Paid AS VARCHAR) AS DECIMAL(38,6))) AS total_debited,
     count(*) AS sent_count, count(DISTINCT attack_id) AS outgoing_attack_count,
-    sum(CASE WHEN Is_Laundering = 1 THEN Amount_Paid ELSE 0 END) AS laundering_out_value
+    coalesce(sum(CAST(CAST(Amount_Paid AS VARCHAR) AS DECIMAL(38,6))) FILTER (WHERE Is_Laundering = 1), 0) AS laundering_out_value
   FROM stg_trans GROUP BY 1, 2
 ), in_stats AS (
-  SELECT To_Bank AS Bank_ID, Account_4 AS Account_Number, sum(Amount_Received) AS total_credited,
+  SELECT To_Bank AS Bank_ID, Account_4 AS Account_Number, sum(CAST(CAST(Amount_Received AS VARCHAR) AS DECIMAL(38,6))) AS total_credited,
     count(*) AS received_count, count(DISTINCT attack_id) AS incoming_attack_count,
-    sum(CASE WHEN Is_Laundering = 1 THEN Amount_Received ELSE 0 END) AS laundering_in_value
+    coalesce(sum(CAST(CAST(Amount_Received AS VARCHAR) AS DECIMAL(38,6))) FILTER (WHERE Is_Laundering = 1), 0) AS laundering_in_value
   FROM stg_trans GROUP BY 1, 2
 ), stg_accounts AS (
   SELECT m.Entity_Name, m.Entity_ID, m.Bank_Name, m.Bank_ID, m.Account_Number, m.risk_type,
-    coalesce(i.total_credited, 0) - coalesce(o.total_debited, 0) AS current_balance,
+    CAST(coalesce(i.total_credited, 0) - coalesce(o.total_debited, 0) AS DOUBLE) AS current_balance,
     CAST(coalesce(o.outgoing_attack_count, 0) + coalesce(i.incoming_attack_count, 0) AS BIGINT) AS used_in_attacks,
     CAST(coalesce(o.sent_count, 0) + coalesce(i.received_count, 0) AS BIGINT) AS total_transactions,
-    coalesce(o.laundering_out_value, 0) + coalesce(i.laundering_in_value, 0) AS total_laundering_value
+    CAST(coalesce(o.laundering_out_value, 0) + coalesce(i.laundering_in_value, 0) AS DOUBLE) AS total_laundering_value
   FROM master m
   LEFT JOIN out_stats o ON m.Bank_ID = o.Bank_ID AND m.Account_Number = o.Account_Number
   LEFT JOIN in_stats i ON m.Bank_ID = i.Bank_ID AND m.Account_Number = i.Account_Number
@@ -169,11 +169,13 @@ ORPHAN_TRANSFERS = with_staging(
 FROM all_transactions WHERE Is_Laundering = 1 AND attack_id IS NULL"""
 )
 OUTGOING_TOTALS = with_staging(
-    """SELECT Bank_ID, Account_Number, total_debited, sent_count, outgoing_attack_count, laundering_out_value
+    """SELECT Bank_ID, Account_Number, CAST(total_debited AS DOUBLE) AS total_debited, sent_count,
+  outgoing_attack_count, CAST(laundering_out_value AS DOUBLE) AS laundering_out_value
 FROM out_stats"""
 )
 INCOMING_TOTALS = with_staging(
-    """SELECT Bank_ID, Account_Number, total_credited, received_count, incoming_attack_count, laundering_in_value
+    """SELECT Bank_ID, Account_Number, CAST(total_credited AS DOUBLE) AS total_credited, received_count,
+  incoming_attack_count, CAST(laundering_in_value AS DOUBLE) AS laundering_in_value
 FROM in_stats"""
 )
 
@@ -219,20 +221,20 @@ HIGH_ALERT_TOP_AMOUNTS = with_staging(
 )
 FLAGGED_ACCOUNT_FLOWS = with_staging(
     """SELECT From_Bank, Account, To_Bank, Account_4, Payment_Currency, count(*) AS transfers,
-  sum(Amount_Paid) AS amount_paid
+  CAST(sum(CAST(CAST(Amount_Paid AS VARCHAR) AS DECIMAL(38,6))) AS DOUBLE) AS amount_paid
 FROM all_transactions WHERE status = 'High Alert'
 GROUP BY From_Bank, Account, To_Bank, Account_4, Payment_Currency"""
 )
 BANK_FLOWS = with_staging(
-    """SELECT From_Bank, To_Bank, Payment_Currency, count(*) AS transfers, sum(Amount_Paid) AS amount_paid,
+    """SELECT From_Bank, To_Bank, Payment_Currency, count(*) AS transfers, CAST(sum(CAST(CAST(Amount_Paid AS VARCHAR) AS DECIMAL(38,6))) AS DOUBLE) AS amount_paid,
   count(*) FILTER (WHERE status = 'High Alert') AS flagged_transfers,
-  sum(Amount_Paid) FILTER (WHERE status = 'High Alert') AS flagged_amount_paid
+  CAST(sum(CAST(CAST(Amount_Paid AS VARCHAR) AS DECIMAL(38,6))) FILTER (WHERE status = 'High Alert') AS DOUBLE) AS flagged_amount_paid
 FROM all_transactions GROUP BY From_Bank, To_Bank, Payment_Currency"""
 )
 TYPOLOGY_TOTALS = with_staging(
     """SELECT CASE WHEN attack_id IS NOT NULL THEN pattern_name ELSE 'ORPHAN' END AS pattern_name, Payment_Currency,
   count(DISTINCT attack_id) AS attacks, count(*) AS transfers,
-  count(*) FILTER (WHERE status = 'High Alert') AS flagged_transfers, sum(Amount_Paid) AS amount_paid
+  count(*) FILTER (WHERE status = 'High Alert') AS flagged_transfers, CAST(sum(CAST(CAST(Amount_Paid AS VARCHAR) AS DECIMAL(38,6))) AS DOUBLE) AS amount_paid
 FROM all_transactions WHERE attack_id IS NOT NULL OR status = 'High Alert'
 GROUP BY 1, 2"""
 )
@@ -240,8 +242,8 @@ MONTHLY_TOTALS = with_staging(
     """SELECT strftime(transaction_timestamp, '%Y-%m') AS month, risk_type, count(*) AS transfers,
   count(*) FILTER (WHERE status = 'High Alert') AS alerts,
   count(*) FILTER (WHERE status = 'High Alert' AND attack_id IS NULL) AS orphans,
-  count(DISTINCT attack_id) AS attacks, coalesce(sum(Amount_Paid), 0) AS amount_paid,
-  coalesce(sum(Amount_Paid) FILTER (WHERE status = 'High Alert'), 0) AS alert_amount_paid
+  count(DISTINCT attack_id) AS attacks, coalesce(CAST(sum(CAST(CAST(Amount_Paid AS VARCHAR) AS DECIMAL(38,6))) AS DOUBLE), 0) AS amount_paid,
+  coalesce(CAST(sum(CAST(CAST(Amount_Paid AS VARCHAR) AS DECIMAL(38,6))) FILTER (WHERE status = 'High Alert') AS DOUBLE), 0) AS alert_amount_paid
 FROM all_transactions GROUP BY 1, 2"""
 )
 DAILY_ALERTS = _extra(
@@ -264,8 +266,8 @@ GROUP BY l.bank, l.account"""
 )
 UNKNOWN_ACCOUNT_VOLUME = with_legs(
     """SELECT bank, account, count(*) FILTER (WHERE role = 'out') AS sent, count(*) FILTER (WHERE role = 'in') AS received,
-  coalesce(sum(amount) FILTER (WHERE role = 'out'), 0) AS amount_out,
-  coalesce(sum(amount) FILTER (WHERE role = 'in'), 0) AS amount_in,
+  coalesce(CAST(sum(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,6))) FILTER (WHERE role = 'out') AS DOUBLE), 0) AS amount_out,
+  coalesce(CAST(sum(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,6))) FILTER (WHERE role = 'in') AS DOUBLE), 0) AS amount_in,
   count(*) FILTER (WHERE Is_Laundering = 1 AND (role = 'out' OR NOT is_self)) AS flagged
 FROM known_legs l WHERE NOT EXISTS (SELECT 1 FROM master_keys m WHERE m.bank = l.bank AND m.account = l.account)
 GROUP BY bank, account"""
@@ -278,22 +280,22 @@ GROUP BY 1, 2"""
 )
 SELF_TRANSFER_TOTALS = with_staging(
     """SELECT From_Bank AS bank, Account AS account, count(*) AS transfers,
-  count(*) FILTER (WHERE Is_Laundering = 1) AS flagged, sum(Amount_Paid) AS amount_paid,
+  count(*) FILTER (WHERE Is_Laundering = 1) AS flagged, CAST(sum(CAST(CAST(Amount_Paid AS VARCHAR) AS DECIMAL(38,6))) AS DOUBLE) AS amount_paid,
   coalesce(list_sort(list_distinct(list(Payment_Format) FILTER (WHERE Payment_Format IS NOT NULL))), []) AS formats
 FROM stg_trans WHERE From_Bank IS NOT NULL AND Account IS NOT NULL AND From_Bank = To_Bank AND Account = Account_4
 GROUP BY 1, 2"""
 )
 CURRENCY_BALANCES = with_legs(
-    """SELECT bank, account, currency, coalesce(sum(amount) FILTER (WHERE role = 'out'), 0) AS debited,
-  coalesce(sum(amount) FILTER (WHERE role = 'in'), 0) AS credited,
-  coalesce(sum(amount) FILTER (WHERE role = 'in'), 0) - coalesce(sum(amount) FILTER (WHERE role = 'out'), 0) AS net,
+    """SELECT bank, account, currency, coalesce(CAST(sum(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,6))) FILTER (WHERE role = 'out') AS DOUBLE), 0) AS debited,
+  coalesce(CAST(sum(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,6))) FILTER (WHERE role = 'in') AS DOUBLE), 0) AS credited,
+  coalesce(CAST(sum(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,6))) FILTER (WHERE role = 'in') AS DOUBLE), 0) - coalesce(CAST(sum(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,6))) FILTER (WHERE role = 'out') AS DOUBLE), 0) AS net,
   count(*) AS legs
 FROM legs GROUP BY bank, account, currency"""
 )
 ATTEMPT_EXPOSURE = with_legs(
     """SELECT bank, account, count(DISTINCT attack_id) AS attempts,
-  coalesce(sum(amount) FILTER (WHERE Is_Laundering = 1 AND role = 'out'), 0) AS flagged_value_out,
-  coalesce(sum(amount) FILTER (WHERE Is_Laundering = 1 AND role = 'in'), 0) AS flagged_value_in
+  coalesce(CAST(sum(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,6))) FILTER (WHERE Is_Laundering = 1 AND role = 'out') AS DOUBLE), 0) AS flagged_value_out,
+  coalesce(CAST(sum(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,6))) FILTER (WHERE Is_Laundering = 1 AND role = 'in') AS DOUBLE), 0) AS flagged_value_in
 FROM known_legs GROUP BY bank, account HAVING count(attack_id) > 0"""
 )
 ACTIVITY_SPANS = with_legs(
@@ -324,27 +326,27 @@ BANK_EXPOSURE = _extra(
 SELECT bank, count(*) FILTER (WHERE out) AS sent, count(*) FILTER (WHERE NOT out) AS received,
   count(*) FILTER (WHERE out AND Is_Laundering = 1) AS flagged_sent,
   count(*) FILTER (WHERE NOT out AND Is_Laundering = 1) AS flagged_received,
-  coalesce(sum(amount) FILTER (WHERE out AND Is_Laundering = 1), 0) AS flagged_value_out,
-  coalesce(sum(amount) FILTER (WHERE NOT out AND Is_Laundering = 1), 0) AS flagged_value_in,
+  coalesce(CAST(sum(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,6))) FILTER (WHERE out AND Is_Laundering = 1) AS DOUBLE), 0) AS flagged_value_out,
+  coalesce(CAST(sum(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,6))) FILTER (WHERE NOT out AND Is_Laundering = 1) AS DOUBLE), 0) AS flagged_value_in,
   (count(*) FILTER (WHERE Is_Laundering = 1)) / count(*) AS flagged_share
 FROM sides WHERE bank IS NOT NULL GROUP BY bank"""
 )
 FORMAT_TOTALS = with_staging(
     """SELECT risk_type, Payment_Format, count(*) AS transfers, count(*) FILTER (WHERE Is_Laundering = 1) AS flagged,
-  (count(*) FILTER (WHERE Is_Laundering = 1)) / count(*) AS flagged_rate, coalesce(sum(Amount_Paid), 0) AS amount_paid,
-  coalesce(sum(Amount_Paid) FILTER (WHERE Is_Laundering = 1), 0) AS flagged_amount_paid
+  (count(*) FILTER (WHERE Is_Laundering = 1)) / count(*) AS flagged_rate, coalesce(CAST(sum(CAST(CAST(Amount_Paid AS VARCHAR) AS DECIMAL(38,6))) AS DOUBLE), 0) AS amount_paid,
+  coalesce(CAST(sum(CAST(CAST(Amount_Paid AS VARCHAR) AS DECIMAL(38,6))) FILTER (WHERE Is_Laundering = 1) AS DOUBLE), 0) AS flagged_amount_paid
 FROM stg_trans GROUP BY 1, 2"""
 )
 REPEATED_PAIRS = with_staging(
     """SELECT From_Bank AS from_bank, Account AS from_account, To_Bank AS to_bank, Account_4 AS to_account,
-  count(*) AS transfers, count(*) FILTER (WHERE Is_Laundering = 1) AS flagged, sum(Amount_Paid) AS amount_paid,
+  count(*) AS transfers, count(*) FILTER (WHERE Is_Laundering = 1) AS flagged, CAST(sum(CAST(CAST(Amount_Paid AS VARCHAR) AS DECIMAL(38,6))) AS DOUBLE) AS amount_paid,
   min(Timestamp) AS first_time, max(Timestamp) AS last_time
 FROM stg_trans WHERE From_Bank IS NOT NULL AND Account IS NOT NULL AND To_Bank IS NOT NULL AND Account_4 IS NOT NULL
 GROUP BY 1, 2, 3, 4 HAVING count(*) >= 2"""
 )
 CONVERSION_RATES = with_staging(
-    """SELECT Payment_Currency, Receiving_Currency, count(*) AS transfers, sum(Amount_Paid) AS paid,
-  sum(Amount_Received) AS received, count(*) FILTER (WHERE Is_Laundering = 1) AS flagged,
+    """SELECT Payment_Currency, Receiving_Currency, count(*) AS transfers, CAST(sum(CAST(CAST(Amount_Paid AS VARCHAR) AS DECIMAL(38,6))) AS DOUBLE) AS paid,
+  CAST(sum(CAST(CAST(Amount_Received AS VARCHAR) AS DECIMAL(38,6))) AS DOUBLE) AS received, count(*) FILTER (WHERE Is_Laundering = 1) AS flagged,
   median(CASE WHEN Amount_Received IS NOT NULL AND Amount_Paid > 0 THEN Amount_Received / Amount_Paid END) AS median_rate
 FROM stg_trans WHERE Payment_Currency IS NOT NULL AND Receiving_Currency IS NOT NULL
   AND Payment_Currency <> Receiving_Currency
@@ -389,7 +391,7 @@ ATTEMPT_TOTALS = _extra(
   ) WHERE k IS NOT NULL GROUP BY 1
 )
 SELECT r.attack_id, risk_type, attack_n, pattern_name, count(*) AS transfers, coalesce(any_value(c.accounts), 0) AS accounts,
-  sum(Amount_Paid) AS amount_paid, min(Timestamp) AS first_time, max(Timestamp) AS last_time,
+  CAST(sum(CAST(CAST(Amount_Paid AS VARCHAR) AS DECIMAL(38,6))) AS DOUBLE) AS amount_paid, min(Timestamp) AS first_time, max(Timestamp) AS last_time,
   CAST(date_diff('minute', min(Timestamp), max(Timestamp)) AS BIGINT) AS duration_minutes
 FROM arows r LEFT JOIN accts c ON r.attack_id = c.attack_id GROUP BY r.attack_id, risk_type, attack_n, pattern_name"""
 )
@@ -470,10 +472,10 @@ PASS_THROUGH_CREDITS = _shape(
   FROM shape_rows WHERE Amount_Received > 0
 ), judged AS (
   SELECT c.bank, c.account,
-    coalesce((SELECT sum(CAST(o.Amount_Paid AS DECIMAL(38,6))) FROM shape_rows o
+    coalesce((SELECT sum(CAST(CAST(o.Amount_Paid AS VARCHAR) AS DECIMAL(38,6))) FROM shape_rows o
       WHERE o.From_Bank = c.bank AND o.Account = c.account AND o.Payment_Currency = c.cur
         AND o.Timestamp > c.t AND o.Timestamp <= c.t + INTERVAL 24 HOUR), 0)
-      >= CAST(0.9 AS DECIMAL(38,6)) * CAST(c.amt AS DECIMAL(38,6)) AS passes
+      >= CAST(0.9 AS DECIMAL(38,6)) * CAST(CAST(c.amt AS VARCHAR) AS DECIMAL(38,6)) AS passes
   FROM credits c
 )
 SELECT bank, account, count(*) AS credits, count(*) FILTER (WHERE passes) AS passed,
@@ -588,3 +590,32 @@ BLOCK_AUDIT = with_staging(
     AND x.prev_kind = 1) AS has_end
 FROM blocked b WHERE b.kind = 1"""
 )
+
+ENTITY_TOTALS = with_staging(
+    """SELECT Entity_ID, (SELECT min(Entity_Name) FROM stg_accounts x WHERE x.Entity_ID = d.Entity_ID) AS entity_name,
+  count(*) AS accounts, CAST(sum(CAST(CAST(current_balance AS VARCHAR) AS DECIMAL(38,6))) AS DOUBLE) AS balance, CAST(sum(CAST(CAST(total_laundering_value AS VARCHAR) AS DECIMAL(38,6))) AS DOUBLE) AS laundering_value,
+  sum(total_transactions) AS transactions
+FROM (SELECT DISTINCT ON (Entity_ID, Bank_ID, Account_Number) * FROM stg_accounts WHERE Entity_ID IS NOT NULL) d
+GROUP BY Entity_ID"""
+)
+TOP_LAUNDERING_MASTER_ACCOUNTS = with_staging(
+    """SELECT * FROM (
+  SELECT risk_type, CAST(rank() OVER (PARTITION BY risk_type ORDER BY total_laundering_value DESC) AS BIGINT) AS value_rank,
+    Bank_ID, Account_Number, Entity_ID, Entity_Name, total_laundering_value, used_in_attacks, total_transactions
+  FROM (SELECT DISTINCT * FROM stg_accounts) WHERE total_laundering_value > 0
+) WHERE value_rank <= 100"""
+)
+DEFECTIVE_LEDGER_ROWS = f"""SELECT * FROM (
+  SELECT risk_type, Timestamp, From_Bank, Account, To_Bank, Account_4, Amount_Received, Amount_Paid, Is_Laundering,
+    list_filter([
+      CASE WHEN ({_time('Timestamp')}) IS NULL THEN 'bad_time' END,
+      CASE WHEN From_Bank IS NULL OR TRY_CAST(From_Bank AS BIGINT) IS NULL OR To_Bank IS NULL
+        OR TRY_CAST(To_Bank AS BIGINT) IS NULL THEN 'bad_bank' END,
+      CASE WHEN Account IS NULL OR {_strip('Account')} = '' OR Account_4 IS NULL OR {_strip('Account_4')} = ''
+        THEN 'no_account' END,
+      CASE WHEN Amount_Received IS NULL OR Amount_Paid IS NULL THEN 'no_amount' END,
+      CASE WHEN Amount_Received < 0 OR Amount_Paid < 0 THEN 'negative_amount' END,
+      CASE WHEN Is_Laundering IS NULL THEN 'no_flag' END
+    ], lambda x: x IS NOT NULL) AS reasons
+  FROM transfers
+) WHERE len(reasons) > 0"""

@@ -93,3 +93,20 @@ def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_account_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defects of the account master: missing keys, repeats, padding, overlap and owner conflicts."""
     return quality.validate_account_master(Inputs(spark, data_dir).bank_accounts)
+
+
+def entity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account measures rolled up to the owning entity."""
+    return acc.entity_rollup(Inputs(spark, data_dir).staged_accounts)
+
+
+def top_laundering_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per group, the 100 master accounts with the highest laundering value."""
+    return acc.top_laundering_accounts(Inputs(spark, data_dir).staged_accounts)
+
+
+def quarantine_bad_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw ledger rows with defects and their reasons."""
+    from moneytrail.operators.validation import quarantine_bad_transfers as quarantine
+
+    return quarantine(Inputs(spark, data_dir).transfers)

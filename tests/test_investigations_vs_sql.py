@@ -54,3 +54,17 @@ CASES = [
 def test_job_matches_sql(spark, request, folder, job, statement):
     d = request.getfixturevalue(folder)
     assert_same_rows(job(spark, d), duck_for(d), statement)
+
+
+EXTRA = [
+    (staging.entity_rollup, sql.ENTITY_TOTALS),
+    (staging.top_laundering_accounts, sql.TOP_LAUNDERING_MASTER_ACCOUNTS),
+    (staging.quarantine_bad_transfers, sql.DEFECTIVE_LEDGER_ROWS),
+]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("job,statement", EXTRA, ids=[c[0].__name__ for c in EXTRA])
+def test_account_views_match_sql(spark, request, folder, job, statement):
+    d = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, d), duck_for(d), statement)
