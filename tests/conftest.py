@@ -110,7 +110,9 @@ def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> int:
     idx = [dcols.index(c) for c in cols]
     want = [tuple(_plain(r[i]) for i in idx) for r in rel.fetchall()]
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    key = lambda r: _sort_key(tuple(_norm(x) for x in r))
+    def key(r):
+        return _sort_key(tuple(_norm(x) for x in r))
+
     got.sort(key=key)
     want.sort(key=key)
     for g, w in zip(got, want):
