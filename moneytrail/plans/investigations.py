@@ -240,3 +240,18 @@ def cycle_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def scatter_gather_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source and sink accounts linked through at least three intermediaries within three days."""
     return shapes.scatter_gather_candidates(Inputs(spark, data_dir).staged)
+
+
+def orphan_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan flagged transfers grouped into candidate new typologies by k-means."""
+    from moneytrail.operators import learning
+
+    return learning.orphan_clustering(rep.orphan_transactions(Inputs(spark, data_dir).report))
+
+
+def typology_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typology predicted for each ring of orphan transfers by a model learned from attempt shapes."""
+    from moneytrail.operators import learning
+
+    i = Inputs(spark, data_dir)
+    return learning.typology_classifier(i.staged, i.attacks, i.report)
