@@ -69,3 +69,28 @@ def orphan_transactions(report: DataFrame) -> DataFrame:
         "Payment_Currency",
         "Payment_Format",
     )
+
+
+def enriched_labels(patterns: DataFrame, attacks: DataFrame, typologies: DataFrame) -> DataFrame:
+    """Pattern-row labels with their attempt's name, details and description.
+
+    Built on the pattern side (a small fraction of the ledger), so the ledger
+    itself needs only one join, on a key that is never NULL.
+    """
+    return patterns.select("transaction_id", "risk_type", "attack_id").join(
+        attack_dimension(attacks, typologies), "attack_id", "left"
+    )
+
+
+def report_from_survivors(survivors: DataFrame, patterns: DataFrame, attacks: DataFrame, typologies: DataFrame) -> DataFrame:
+    """The report built straight from ledger survivors: one label join instead of a label join plus a dimension join.
+
+    Equal to ``all_transactions(label_transactions(survivors, patterns), attacks, typologies)``:
+    every attempt a pattern row names is an attempt of ``attacks``.
+    """
+    joined = survivors.join(enriched_labels(patterns, attacks, typologies), ["transaction_id", "risk_type"], "left")
+    return (
+        joined.withColumn("status", alert_status("Is_Laundering"))
+        .withColumnRenamed("Timestamp", "transaction_timestamp")
+        .select(*REPORT_COLUMNS)
+    )

@@ -1,8 +1,12 @@
-"""Lazily built inputs shared by the jobs of one data folder.
-
-Every attribute is a lazy DataFrame; nothing runs until a job's result is
-written or collected. Jobs that use the same intermediate twice get one plan
-with the same subtree twice, which Spark's exchange reuse computes once.
+"""Inputs of the jobs of one data folder: the raw tables and the staged tables built from them.
+
+``Inputs`` builds every staged table lazily from the raw tables. Jobs use
+``Inputs.shared``, which builds the staged tables once per session and data
+folder and checkpoints them to the session's checkpoint folder: later jobs
+read the stored tables instead of re-staging the ledger, and a lost executor
+recomputes from stored data rather than from the raw inputs. The staged
+ledger is the report without its attempt-description columns, so only the
+report is stored for both.
 """
 
 from __future__ import annotations
@@ -13,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moneytrail.operators import accounts as acc
 from moneytrail.operators import blocklog, ledger, patterns, report
-from moneytrail.schemas import DEFAULT_DATASET_SIZE
+from moneytrail.schemas import DEFAULT_DATASET_SIZE, STAGED_TRANSFER_COLUMNS
+from moneytrail.session import checkpoint_root
 from moneytrail.sources import tables
 
 
@@ -74,7 +79,7 @@ class Inputs:
 
     @cached_property
     def report(self) -> DataFrame:
-        return report.all_transactions(self.staged, self.attacks, self.typologies)
+        return report.report_from_survivors(self.survivors, self.patterns, self.attacks, self.typologies)
 
     @cached_property
     def master(self) -> DataFrame:
@@ -84,3 +89,44 @@ class Inputs:
     @cached_property
     def staged_accounts(self) -> DataFrame:
         return acc.stage_accounts(self.bank_accounts, self.staged)
+
+    @classmethod
+    def shared(cls, spark: SparkSession, data_dir: str, dataset_size: str = DEFAULT_DATASET_SIZE) -> "Inputs":
+        """The session's stored inputs of ``data_dir`` (built on first use).
+
+        The stored tables reflect the input files when they were first used
+        in this session; start a new session to pick up replaced inputs.
+        """
+        checkpoint_root(spark)
+        key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), dataset_size)
+        found = _SHARED.get(key)
+        if found is None:
+            found = _SHARED[key] = StoredInputs(spark, data_dir, dataset_size)
+        return found
+
+
+_SHARED: dict[tuple[str, str, str], Inputs] = {}
+
+
+class StoredInputs(Inputs):
+    """Inputs whose staged tables are checkpointed once and then read from storage."""
+
+    @cached_property
+    def patterns(self) -> DataFrame:
+        return super().patterns.checkpoint()
+
+    @cached_property
+    def attacks(self) -> DataFrame:
+        return super().attacks.checkpoint()
+
+    @cached_property
+    def typologies(self) -> DataFrame:
+        return super().typologies.checkpoint()
+
+    @cached_property
+    def report(self) -> DataFrame:
+        return super().report.checkpoint()
+
+    @cached_property
+    def staged(self) -> DataFrame:
+        return self.report.withColumnRenamed("transaction_timestamp", "Timestamp").select(*STAGED_TRANSFER_COLUMNS)

@@ -12,73 +12,73 @@ from moneytrail.plans.inputs import Inputs
 
 def flatten_pattern_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat pattern rows: one row per valid transfer line inside a block of each group's log."""
-    return Inputs(spark, data_dir).flat_patterns
+    return Inputs.shared(spark, data_dir).flat_patterns
 
 
 def pattern_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Block lines that do not give eleven valid fields."""
-    return blocklog.quarantined_lines(Inputs(spark, data_dir).block_lines)
+    return blocklog.quarantined_lines(Inputs.shared(spark, data_dir).block_lines)
 
 
 def pattern_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per block of each log with its header, size and defects."""
-    return blocklog.audit_blocks(Inputs(spark, data_dir).pattern_log)
+    return blocklog.audit_blocks(Inputs.shared(spark, data_dir).pattern_log)
 
 
 def stage_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed, cleaned pattern rows of both groups (repeats kept)."""
-    return Inputs(spark, data_dir).patterns
+    return Inputs.shared(spark, data_dir).patterns
 
 
 def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """De-duplicated, keyed, cleaned and labelled ledger."""
-    return Inputs(spark, data_dir).staged
+    return Inputs.shared(spark, data_dir).staged
 
 
 def build_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per attempt with at least one transfer line."""
-    return Inputs(spark, data_dir).attacks
+    return Inputs.shared(spark, data_dir).attacks
 
 
 def build_typologies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct attempt names with their hand-kept descriptions."""
-    return Inputs(spark, data_dir).typologies
+    return Inputs.shared(spark, data_dir).typologies
 
 
 def stage_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account-master rows with balance, attempts, transfers and laundered value."""
-    return Inputs(spark, data_dir).staged_accounts
+    return Inputs.shared(spark, data_dir).staged_accounts
 
 
 def stage_accounts_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account measures computed within each group separately."""
-    i = Inputs(spark, data_dir)
+    i = Inputs.shared(spark, data_dir)
     return acc.stage_accounts_by_group(i.bank_accounts, i.staged)
 
 
 def all_transactions_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The investigator report: every staged transfer with attempt, typology and status."""
-    return Inputs(spark, data_dir).report
+    return Inputs.shared(spark, data_dir).report
 
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged transfers that belong to no known attempt."""
-    return rep.orphan_transactions(Inputs(spark, data_dir).report)
+    return rep.orphan_transactions(Inputs.shared(spark, data_dir).report)
 
 
 def outgoing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per paying account: debited, sent, attempts and laundered value sent."""
-    return acc.outgoing_stats(Inputs(spark, data_dir).staged)
+    return acc.outgoing_stats(Inputs.shared(spark, data_dir).staged)
 
 
 def incoming_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per receiving account: credited, received, attempts and laundered value received."""
-    return acc.incoming_stats(Inputs(spark, data_dir).staged)
+    return acc.incoming_stats(Inputs.shared(spark, data_dir).staged)
 
 
 def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen declared column checks on the built tables."""
-    i = Inputs(spark, data_dir)
+    i = Inputs.shared(spark, data_dir)
     return quality.run_checks(
         {
             "stg_patterns": i.patterns,
@@ -92,21 +92,21 @@ def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_account_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defects of the account master: missing keys, repeats, padding, overlap and owner conflicts."""
-    return quality.validate_account_master(Inputs(spark, data_dir).bank_accounts)
+    return quality.validate_account_master(Inputs.shared(spark, data_dir).bank_accounts)
 
 
 def entity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account measures rolled up to the owning entity."""
-    return acc.entity_rollup(Inputs(spark, data_dir).staged_accounts)
+    return acc.entity_rollup(Inputs.shared(spark, data_dir).staged_accounts)
 
 
 def top_laundering_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group, the 100 master accounts with the highest laundering value."""
-    return acc.top_laundering_accounts(Inputs(spark, data_dir).staged_accounts)
+    return acc.top_laundering_accounts(Inputs.shared(spark, data_dir).staged_accounts)
 
 
 def quarantine_bad_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ledger rows with defects and their reasons."""
     from moneytrail.operators.validation import quarantine_bad_transfers as quarantine
 
-    return quarantine(Inputs(spark, data_dir).transfers)
+    return quarantine(Inputs.shared(spark, data_dir).transfers)
