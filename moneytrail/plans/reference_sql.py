@@ -619,3 +619,116 @@ DEFECTIVE_LEDGER_ROWS = f"""SELECT * FROM (
     ], lambda x: x IS NOT NULL) AS reasons
   FROM transfers
 ) WHERE len(reasons) > 0"""
+
+MASTER_DEFECTS = with_staging(
+    f"""SELECT 'null_bank' AS check_name, count(*) FILTER (WHERE Bank_ID IS NULL) AS violations FROM master
+UNION ALL SELECT 'null_account', count(*) FILTER (WHERE Account_Number IS NULL) FROM master
+UNION ALL SELECT 'repeated_row', (SELECT count(*) FROM bank_accounts) - (SELECT count(*) FROM (SELECT DISTINCT * FROM bank_accounts))
+UNION ALL SELECT 'padded_account', count(*) FILTER (WHERE Account_Number <> {_strip('Account_Number')}) FROM bank_accounts
+UNION ALL SELECT 'in_both_groups', count(*) FROM (
+  SELECT Bank_ID, Account_Number FROM master WHERE Bank_ID IS NOT NULL AND Account_Number IS NOT NULL
+  GROUP BY 1, 2 HAVING count(*) FILTER (WHERE risk_type = 'HI') > 0 AND count(*) FILTER (WHERE risk_type = 'LI') > 0)
+UNION ALL SELECT 'owner_conflict', count(*) FROM (
+  SELECT Bank_ID, Account_Number FROM master WHERE Bank_ID IS NOT NULL AND Account_Number IS NOT NULL
+  GROUP BY 1, 2 HAVING count(DISTINCT Entity_ID) >= 2)"""
+).replace("SELECT 'null_bank'", "SELECT * , violations = 0 AS passed FROM (SELECT 'null_bank'", 1) + ")"
+
+DECLARED_CHECK_RESULTS = with_staging(
+    """SELECT *, violations = 0 AS passed FROM (
+  SELECT 'stg_patterns' AS table_name, 'transaction_id' AS column_name, 'not_null' AS check_name,
+    count(*) FILTER (WHERE transaction_id IS NULL) AS violations FROM stg_patterns
+  UNION ALL SELECT 'stg_patterns', 'Amount_Received', 'non_negative', count(*) FILTER (WHERE Amount_Received < 0) FROM stg_patterns
+  UNION ALL SELECT 'stg_patterns', 'Amount_Paid', 'non_negative', count(*) FILTER (WHERE Amount_Paid < 0) FROM stg_patterns
+  UNION ALL SELECT 'stg_trans', 'transaction_id', 'not_null', count(*) FILTER (WHERE transaction_id IS NULL) FROM stg_trans
+  UNION ALL SELECT 'stg_trans', 'Is_Laundering', 'not_null', count(*) FILTER (WHERE Is_Laundering IS NULL) FROM stg_trans
+  UNION ALL SELECT 'stg_trans', 'Amount_Received', 'non_negative', count(*) FILTER (WHERE Amount_Received < 0) FROM stg_trans
+  UNION ALL SELECT 'stg_trans', 'Amount_Paid', 'non_negative', count(*) FILTER (WHERE Amount_Paid < 0) FROM stg_trans
+  UNION ALL SELECT 'stg_attacks', 'attack_id', 'not_null', count(*) FILTER (WHERE attack_id IS NULL) FROM stg_attacks
+  UNION ALL SELECT 'stg_attacks', 'pattern_name', 'not_null', count(*) FILTER (WHERE pattern_name IS NULL) FROM stg_attacks
+  UNION ALL SELECT 'stg_attacks', 'attack_id', 'unique', count(attack_id) - count(DISTINCT attack_id) FROM stg_attacks
+  UNION ALL SELECT 'ref_attack_patterns', 'pattern_name', 'not_null', count(*) FILTER (WHERE pattern_name IS NULL) FROM ref_attack_patterns
+  UNION ALL SELECT 'ref_attack_patterns', 'pattern_name', 'unique', count(pattern_name) - count(DISTINCT pattern_name) FROM ref_attack_patterns
+  UNION ALL SELECT 'stg_accounts', 'Account_Number', 'not_null', count(*) FILTER (WHERE Account_Number IS NULL) FROM stg_accounts
+  UNION ALL SELECT 'stg_accounts', 'used_in_attacks', 'non_negative', count(*) FILTER (WHERE used_in_attacks < 0) FROM stg_accounts
+  UNION ALL SELECT 'stg_accounts', 'total_transactions', 'non_negative', count(*) FILTER (WHERE total_transactions < 0) FROM stg_accounts
+)"""
+)
+
+GROUP_ACCOUNTS = _extra(
+    """per_group AS (
+  SELECT bank, account, risk_type,
+    CAST(coalesce(sum(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,6))) FILTER (WHERE role = 'in'), 0)
+      - coalesce(sum(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,6))) FILTER (WHERE role = 'out'), 0) AS DOUBLE) AS current_balance,
+    count(DISTINCT role || '/' || CAST(attack_id AS VARCHAR)) AS used_in_attacks,
+    count(*) AS total_transactions,
+    CAST(coalesce(sum(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,6))) FILTER (WHERE Is_Laundering = 1), 0) AS DOUBLE)
+      AS total_laundering_value
+  FROM (
+    SELECT From_Bank AS bank, Account AS account, risk_type, 'out' AS role, Amount_Paid AS amount, attack_id, Is_Laundering
+    FROM stg_trans
+    UNION ALL
+    SELECT To_Bank, Account_4, risk_type, 'in', Amount_Received, attack_id, Is_Laundering FROM stg_trans
+  ) WHERE bank IS NOT NULL AND account IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT m.Entity_Name, m.Entity_ID, m.Bank_Name, m.Bank_ID, m.Account_Number, m.risk_type,
+  coalesce(g.current_balance, 0) AS current_balance, coalesce(g.used_in_attacks, 0) AS used_in_attacks,
+  coalesce(g.total_transactions, 0) AS total_transactions, coalesce(g.total_laundering_value, 0) AS total_laundering_value
+FROM (SELECT DISTINCT * FROM master) m
+LEFT JOIN per_group g ON g.bank = m.Bank_ID AND g.account = m.Account_Number AND g.risk_type = m.risk_type"""
+)
+
+ATTEMPT_DURATIONS = _extra(
+    """arows AS (
+  SELECT s.*, a.attack_n, a.pattern_name FROM stg_trans s JOIN stg_attacks a ON s.attack_id = a.attack_id
+), summary AS (
+  SELECT attack_id, risk_type, attack_n, pattern_name, count(*) AS transfers,
+    CAST(sum(CAST(CAST(Amount_Paid AS VARCHAR) AS DECIMAL(38,6))) AS DOUBLE) AS amount_paid,
+    CAST(date_diff('minute', min(Timestamp), max(Timestamp)) AS BIGINT) AS duration_minutes
+  FROM arows GROUP BY 1, 2, 3, 4
+)
+SELECT risk_type, pattern_name, count(*) AS attacks, min(transfers) AS min_transfers, max(transfers) AS max_transfers,
+  avg(transfers) AS mean_transfers, min(duration_minutes) AS min_minutes, max(duration_minutes) AS max_minutes,
+  avg(duration_minutes) AS mean_minutes,
+  CAST(sum(CAST(CAST(amount_paid AS VARCHAR) AS DECIMAL(38,6))) AS DOUBLE) AS total_amount
+FROM summary GROUP BY 1, 2"""
+)
+
+ATTEMPT_PAIRS = _extra(
+    """aa AS (
+  SELECT DISTINCT a.risk_type, a.attack_n, l.bank, l.account
+  FROM stg_trans s JOIN stg_attacks a ON s.attack_id = a.attack_id
+  JOIN LATERAL (SELECT s.From_Bank AS bank, s.Account AS account UNION ALL SELECT s.To_Bank, s.Account_4) l ON true
+  WHERE l.bank IS NOT NULL AND l.account IS NOT NULL
+), sizes AS (
+  SELECT risk_type, attack_n, count(*) AS n FROM aa GROUP BY 1, 2
+)
+SELECT x.risk_type AS risk_type_a, x.attack_n AS attack_n_a, y.risk_type AS risk_type_b, y.attack_n AS attack_n_b,
+  count(*) AS shared_accounts, any_value(sa.n) AS accounts_a, any_value(sb.n) AS accounts_b,
+  count(*) / (any_value(sa.n) + any_value(sb.n) - count(*)) AS jaccard
+FROM aa x JOIN aa y ON x.bank = y.bank AND x.account = y.account
+  AND (x.risk_type < y.risk_type OR (x.risk_type = y.risk_type AND x.attack_n < y.attack_n))
+JOIN sizes sa ON sa.risk_type = x.risk_type AND sa.attack_n = x.attack_n
+JOIN sizes sb ON sb.risk_type = y.risk_type AND sb.attack_n = y.attack_n
+GROUP BY 1, 2, 3, 4"""
+)
+
+ORPHAN_LEADS = _extra(
+    """o AS (
+  SELECT transaction_id, risk_type, transaction_timestamp, From_Bank, Account, To_Bank, Account_4
+  FROM all_transactions WHERE Is_Laundering = 1 AND attack_id IS NULL
+), acc AS (
+  SELECT DISTINCT s.attack_id, l.bank, l.account
+  FROM stg_trans s JOIN LATERAL (SELECT s.From_Bank AS bank, s.Account AS account UNION ALL SELECT s.To_Bank, s.Account_4) l ON true
+  WHERE s.attack_id IS NOT NULL AND l.bank IS NOT NULL AND l.account IS NOT NULL
+), hits AS (
+  SELECT o.*, a.attack_id,
+    EXISTS (SELECT 1 FROM acc p WHERE p.attack_id = a.attack_id AND p.bank = o.From_Bank AND p.account = o.Account) AS by_payer,
+    EXISTS (SELECT 1 FROM acc q WHERE q.attack_id = a.attack_id AND q.bank = o.To_Bank AND q.account = o.Account_4) AS by_payee
+  FROM o JOIN (SELECT DISTINCT attack_id FROM acc) a ON true
+)
+SELECT h.transaction_id, h.risk_type, h.transaction_timestamp, h.From_Bank, h.Account, h.To_Bank, h.Account_4,
+  h.attack_id, t.attack_n, t.risk_type AS attack_risk_type, t.pattern_name,
+  CASE WHEN by_payer AND by_payee THEN 'both' WHEN by_payer THEN 'payer' ELSE 'payee' END AS shared_role
+FROM hits h JOIN stg_attacks t ON t.attack_id = h.attack_id WHERE by_payer OR by_payee"""
+)

@@ -68,3 +68,20 @@ EXTRA = [
 def test_account_views_match_sql(spark, request, folder, job, statement):
     d = request.getfixturevalue(folder)
     assert_same_rows(job(spark, d), duck_for(d), statement)
+
+
+MORE = [
+    (staging.validate_account_master, sql.MASTER_DEFECTS),
+    (staging.run_quality_checks, sql.DECLARED_CHECK_RESULTS),
+    (staging.stage_accounts_by_group, sql.GROUP_ACCOUNTS),
+    (inv.attack_duration_by_typology, sql.ATTEMPT_DURATIONS),
+    (inv.attack_overlap, sql.ATTEMPT_PAIRS),
+    (inv.orphan_attack_links, sql.ORPHAN_LEADS),
+]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("job,statement", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_jobs_match_sql(spark, request, folder, job, statement):
+    d = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, d), duck_for(d), statement)
