@@ -20,6 +20,9 @@ so no task ever sees more than one chunk's worth of a log.
 
 from __future__ import annotations
 
+import logging
+import warnings
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +35,8 @@ NO_DETAILS = "No details provided"
 UNKNOWN_PATTERN = "Unknown Pattern"
 UNKNOWN_DETAILS = "N/A"
 
+log = logging.getLogger(__name__)
+
 BEGIN = 1
 END = 2
 DEFAULT_CHUNK_BITS = 16
@@ -278,3 +283,18 @@ def audit_blocks(log: DataFrame, chunk_bits: int = DEFAULT_CHUNK_BITS) -> DataFr
             F.coalesce("has_end", F.lit(False)).alias("has_end"),
         )
     )
+
+
+def warn_missing_logs(log_lines: DataFrame, transfers: DataFrame, groups: tuple[str, ...] = ("HI", "LI")) -> list[str]:
+    """Warn about each group (expected or present in the ledger) that has no log lines; return them.
+
+    Only the distinct group names are collected, a handful of values.
+    """
+    have = {r[0] for r in log_lines.select("risk_type").distinct().collect()}
+    expected = set(groups) | {r[0] for r in transfers.select("risk_type").distinct().collect()}
+    missing = sorted(g for g in expected if g is not None and g not in have)
+    for g in missing:
+        message = f"no laundering-attempt log lines for group {g}; it yields no pattern rows"
+        log.warning(message)
+        warnings.warn(message, stacklevel=2)
+    return missing

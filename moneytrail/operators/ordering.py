@@ -11,7 +11,8 @@ hold a large share of the ledger, so numbering is done in two levels:
 2. within a bucket, rows are numbered by time and shifted by the bucket's
    offset. A bucket only holds the rows of one group in one minute.
 
-NULL times form the last bucket of their group.
+NULL times form the last bucket of their group. Group columns must not be
+NULL (callers drop rows without a group first).
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+LAST_BUCKET = "9999-12-31 23:59:00"
+
 
 def number_in_time_order(
     df: DataFrame, group_cols: list[str], time_col: str, out_col: str, total_col: str | None = None
@@ -28,20 +31,20 @@ def number_in_time_order(
     With ``total_col`` the group's row count is added as well.
     """
     bucket = "_minute_bucket"
-    x = df.withColumn(bucket, F.date_trunc("minute", F.col(time_col)))
+    # NULL times share a bucket after every real minute; a non-NULL bucket keeps
+    # the join below a plain equi-join, whose partitioning the last window reuses.
+    x = df.withColumn(
+        bucket, F.coalesce(F.date_trunc("minute", F.col(time_col)), F.lit(LAST_BUCKET).cast("timestamp"))
+    )
     counts = x.groupBy(*group_cols, bucket).agg(F.count("*").alias("_bucket_rows"))
-    before = Window.partitionBy(*group_cols).orderBy(F.col(bucket).asc_nulls_last()).rowsBetween(
+    before = Window.partitionBy(*group_cols).orderBy(F.col(bucket)).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)))
     if total_col:
         offsets = offsets.withColumn(total_col, F.sum("_bucket_rows").over(Window.partitionBy(*group_cols)))
     offsets = offsets.drop("_bucket_rows")
-    # Null-safe join keys: group columns may hold NULLs, and NULL times form a bucket.
-    cond = [x[c].eqNullSafe(offsets[c]) for c in [*group_cols, bucket]]
-    joined = x.join(offsets, cond, "inner").select(
-        x["*"], offsets["_offset"], *([offsets[total_col]] if total_col else [])
-    )
+    joined = x.join(offsets, [*group_cols, bucket], "inner")
     within = Window.partitionBy(*group_cols, bucket).orderBy(F.col(time_col).asc_nulls_last())
     return joined.withColumn(out_col, (F.col("_offset") + F.row_number().over(within)).cast("long")).drop(
         "_offset", bucket
