@@ -68,6 +68,9 @@ def kmeans_fixed_point(points: DataFrame, k: int, seed: int = 7, max_rounds: int
     empty (an empty cluster is re-seeded with the point farthest from its
     centre).
     """
+    if k == 1:
+        # One cluster: its centre is the mean of all points, trivially the nearest.
+        return points.withColumn("cluster", F.lit(0)), [[r[c] for c in FEATURES] for r in [points.agg(*[F.avg(c).alias(c) for c in FEATURES]).first()]]
     vec = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0).fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
