@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moneytrail.functions.money import money_diff0, money_sum, money_sum0
+from moneytrail.functions.money import money_sum, money_sum0
 
 from moneytrail.operators.ledger import dedup_transactions, with_copy_rank, with_transaction_id
 from moneytrail.functions.cleaning import parse_event_time

@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moneytrail.functions.money import money_diff0, money_sum, money_sum0
+from moneytrail.functions.money import money_sum, money_sum0
 
 from moneytrail.operators.ordering import number_in_time_order
 

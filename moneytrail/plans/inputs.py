@@ -2,9 +2,10 @@
 
 ``Inputs`` builds every staged table lazily from the raw tables. Jobs use
 ``Inputs.shared``, which builds the staged tables once per session and data
-folder and checkpoints them to the session's checkpoint folder: later jobs
-read the stored tables instead of re-staging the ledger, and a lost executor
-recomputes from stored data rather than from the raw inputs. The staged
+folder and writes them as Parquet under the session's checkpoint folder:
+later jobs read the stored tables (with column pruning and filter pushdown)
+instead of re-staging the ledger, and a lost executor recomputes from stored
+data rather than from the raw inputs. The staged
 ledger is the report without its attempt-description columns, so only the
 report is stored for both.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moneytrail.operators import accounts as acc
 from moneytrail.operators import blocklog, ledger, patterns, report
 from moneytrail.schemas import DEFAULT_DATASET_SIZE, STAGED_TRANSFER_COLUMNS
-from moneytrail.session import checkpoint_root
+from moneytrail.session import checkpoint_root, unique_folder
 from moneytrail.sources import tables
 
 
@@ -109,23 +110,37 @@ _SHARED: dict[tuple[str, str, str], Inputs] = {}
 
 
 class StoredInputs(Inputs):
-    """Inputs whose staged tables are checkpointed once and then read from storage."""
+    """Inputs whose staged tables are written once as Parquet and then read from storage.
+
+    The tables go to a fresh folder under the session's checkpoint root, so
+    sessions never overwrite each other's tables, and reading them back as
+    Parquet gives later jobs column pruning and filter pushdown.
+    """
+
+    @cached_property
+    def folder(self) -> str:
+        return unique_folder(self.spark, "staged")
+
+    def _store(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def patterns(self) -> DataFrame:
-        return super().patterns.checkpoint()
+        return self._store(super().patterns, "stg_patterns")
 
     @cached_property
     def attacks(self) -> DataFrame:
-        return super().attacks.checkpoint()
+        return self._store(super().attacks, "stg_attacks")
 
     @cached_property
     def typologies(self) -> DataFrame:
-        return super().typologies.checkpoint()
+        return self._store(super().typologies, "ref_attack_patterns")
 
     @cached_property
     def report(self) -> DataFrame:
-        return super().report.checkpoint()
+        return self._store(super().report, "all_transactions")
 
     @cached_property
     def staged(self) -> DataFrame:
