@@ -50,6 +50,16 @@ def incoming_stats(staged: DataFrame) -> DataFrame:
     )
 
 
+def attach_outgoing(master: DataFrame, stats: DataFrame) -> DataFrame:
+    """Join outgoing statistics to cleaned master rows on (Bank_ID, Account_Number)."""
+    return master.join(stats, ["Bank_ID", "Account_Number"], "left")
+
+
+def attach_incoming(master: DataFrame, stats: DataFrame) -> DataFrame:
+    """Join incoming statistics to cleaned master rows on (Bank_ID, Account_Number)."""
+    return master.join(stats, ["Bank_ID", "Account_Number"], "left")
+
+
 def account_legs(staged: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Each staged row as two legs: a debit of its payer and a credit of its payee.
 

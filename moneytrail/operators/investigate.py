@@ -78,6 +78,15 @@ def high_risk_ledger(
     )
 
 
+def network_flow(report: DataFrame, level: str = "account", flagged_only: bool = True) -> DataFrame:
+    """Edge list of money flow per payment currency, between accounts or between banks."""
+    rows = report.where(_alert()) if flagged_only else report
+    keys = ["From_Bank", "Account", "To_Bank", "Account_4"] if level == "account" else ["From_Bank", "To_Bank"]
+    return rows.groupBy(*keys, "Payment_Currency").agg(
+        F.count("*").alias("transfers"), money_sum("Amount_Paid").alias("amount_paid")
+    )
+
+
 def network_flow_accounts(report: DataFrame) -> DataFrame:
     """Account-to-account edge list of High Alert money per payment currency."""
     return (
@@ -122,9 +131,12 @@ def report_legs(report: DataFrame) -> DataFrame:
     ).where(F.col("bank").isNotNull() & F.col("account").isNotNull())
 
 
-def account_history(report: DataFrame) -> DataFrame:
-    """Every leg of every account, numbered 1..n per account in time order (NULL time last)."""
-    legs = number_in_time_order(report_legs(report), ["bank", "account"], "transaction_timestamp", "seq")
+def account_history(report: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
+    """Every leg of every account (or of ``accounts``: bank, account), numbered 1..n in time order, NULL time last."""
+    legs = report_legs(report)
+    if accounts is not None:
+        legs = legs.join(accounts.select("bank", "account").distinct(), ["bank", "account"], "left_semi")
+    legs = number_in_time_order(legs, ["bank", "account"], "transaction_timestamp", "seq")
     return legs.select(
         "bank",
         "account",
@@ -191,9 +203,16 @@ def typology_breakdown(report: DataFrame, names: list[str] | None = None) -> Dat
     )
 
 
-def attack_trail(report: DataFrame) -> DataFrame:
-    """Every attempt's transfers numbered in time order, with the attempt's size."""
+def attack_trail(report: DataFrame, transaction_ids: DataFrame | None = None) -> DataFrame:
+    """Every attempt's transfers numbered in time order, with the attempt's size.
+
+    With ``transaction_ids`` (a ``transaction_id`` column), only the attempts
+    those transfers belong to.
+    """
     rows = report.where(F.col("attack_id").isNotNull())
+    if transaction_ids is not None:
+        wanted = rows.join(transaction_ids.select("transaction_id").distinct(), "transaction_id", "left_semi")
+        rows = rows.join(wanted.select("attack_id").distinct(), "attack_id", "left_semi")
     numbered = number_in_time_order(rows, ["attack_id"], "transaction_timestamp", "hop", total_col="hops_in_attack")
     return numbered.select(
         "attack_id",

@@ -15,6 +15,16 @@ from moneytrail.functions.cleaning import alert_status
 from moneytrail.schemas import REPORT_COLUMNS
 
 
+def with_status(df: DataFrame) -> DataFrame:
+    """Add ``status``: 'High Alert' when the laundering flag is 1, else 'Normal'."""
+    return df.withColumn("status", alert_status("Is_Laundering"))
+
+
+def attach_typology(df: DataFrame, typologies: DataFrame) -> DataFrame:
+    """Add ``pattern_description`` by ``pattern_name``; the typology table is one row per name."""
+    return df.join(typologies.select("pattern_name", "pattern_description"), "pattern_name", "left")
+
+
 def attack_dimension(attacks: DataFrame, typologies: DataFrame) -> DataFrame:
     """attack_id with its name, details and typology description."""
     return attacks.select("attack_id", "pattern_name", "attack_details").join(
