@@ -34,8 +34,9 @@ def clustered(report: DataFrame, sort_keys: tuple[str, ...], partitions: int | N
     statistics skip files for time and account look-ups.
     """
     keys = [MONTH_COLUMN, *sort_keys]
-    n = partitions or int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return report.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Without an explicit count, adaptive execution sizes the output partitions from the data.
+    ranged = report.repartitionByRange(partitions, *keys) if partitions else report.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(*keys)
 
 
 def write_report(
@@ -65,6 +66,9 @@ def write_pattern_rows(flat: DataFrame, path: str) -> None:
         .partitionBy("risk_type")
         .option("header", True)
         .option("escape", '"')
+        # Keep white space inside fields as written (accounts may carry tabs).
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
