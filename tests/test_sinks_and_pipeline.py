@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from moneytrail.operators import validation
+from moneytrail.operators import blocklog, validation
 from moneytrail.plans import pipeline
 from moneytrail.plans.inputs import Inputs
 from moneytrail.schemas import PATTERN_ROW_COLUMNS
@@ -62,3 +62,14 @@ def test_daily_rebuild_is_repeatable(spark, small_dir):
     assert set(first) == set(pipeline.REFRESH_TABLES)
     assert first["all_transactions"] == first["stg_trans"] == i.staged.count()
     assert spark.read.parquet(out + "/quality_checks").count() == 15
+
+
+def test_text_log_reads_in_file_order(spark, odd_dir):
+    lines = tables.read_pattern_log(spark, odd_dir).where(F.col("risk_type") == "HI")
+    out = _fresh("log-text-") + "/hi"
+    lines.orderBy("line_no").select("line").coalesce(1).write.text(out)
+    back = files.read_pattern_log(spark, out, "HI")
+    cols = ["risk_type", "attack_n", "pattern_name", "attack_details", "Timestamp", "Account", "Amount_Paid"]
+    want = blocklog.flatten_pattern_log(lines).select(*cols)
+    got = blocklog.flatten_pattern_log(back).select(*cols)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
