@@ -91,10 +91,36 @@ def keyed_survivors(raw: DataFrame, dataset_size: str = DEFAULT_DATASET_SIZE) ->
 
     ``raw`` has the eleven transfer columns and ``risk_type``. The key is taken
     from the raw text, then the columns are cleaned.
+
+    transaction_id is a function of the raw duplicate key, so all copies of a
+    transfer share it: the ledger is hash-partitioned on transaction_id once,
+    the survivor window runs inside those partitions, and the label join on
+    transaction_id (:func:`label_by_transaction`) reuses the same partitioning.
+    The ledger is shuffled once for de-duplication and labelling together.
     """
-    survivors = dedup_transactions(raw)
-    keyed = normalize_transfers(with_transaction_id(survivors)).withColumn("dataset_size", F.lit(dataset_size))
-    return keyed.select("risk_type", "dataset_size", "transaction_id", *TRANSFER_COLUMNS)
+    keyed = with_transaction_id(raw).repartition("transaction_id")
+    w = Window.partitionBy("transaction_id", *DEDUP_KEY).orderBy(*survivor_order())
+    survivors = keyed.withColumn("copy_rank", F.row_number().over(w)).where(F.col("copy_rank") == 1).drop("copy_rank")
+    cleaned = normalize_transfers(survivors).withColumn("dataset_size", F.lit(dataset_size))
+    return cleaned.select("risk_type", "dataset_size", "transaction_id", *TRANSFER_COLUMNS)
+
+
+def label_by_transaction(survivors: DataFrame, labels: DataFrame) -> DataFrame:
+    """Attach label rows with equal ``(transaction_id, risk_type)``: one output row per match, else one with NULLs.
+
+    ``labels`` has ``transaction_id, risk_type`` and payload columns. Labels
+    are packed per transaction_id (a transfer has a handful of listings) and
+    joined on transaction_id alone, so a ledger partitioned by transaction_id
+    is joined without another shuffle; the group is matched after the join.
+    """
+    payload = [c for c in labels.columns if c not in ("transaction_id", "risk_type")]
+    packed = labels.groupBy("transaction_id").agg(
+        F.collect_list(F.struct(F.col("risk_type").alias("_group"), *payload)).alias("_labels")
+    )
+    joined = survivors.join(packed, "transaction_id", "left")
+    same_group = F.filter(F.col("_labels"), lambda x: x["_group"] == F.col("risk_type"))
+    exploded = joined.withColumn("_label", F.explode_outer(same_group))
+    return exploded.select(*survivors.columns, *[F.col("_label")[c].alias(c) for c in payload])
 
 
 def label_transactions(survivors: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -109,4 +135,5 @@ def label_transactions(survivors: DataFrame, patterns: DataFrame) -> DataFrame:
 
 def stage_transactions(raw: DataFrame, patterns: DataFrame, dataset_size: str = DEFAULT_DATASET_SIZE) -> DataFrame:
     """The staged ledger ``stg_trans``: de-duplicated, keyed, cleaned and labelled."""
-    return label_transactions(keyed_survivors(raw, dataset_size), patterns)
+    labels = patterns.select("transaction_id", "risk_type", "attack_id")
+    return label_by_transaction(keyed_survivors(raw, dataset_size), labels).select(*STAGED_TRANSFER_COLUMNS)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moneytrail.functions.cleaning import alert_status
+from moneytrail.operators.ledger import label_by_transaction
 from moneytrail.schemas import REPORT_COLUMNS
 
 
@@ -98,7 +99,7 @@ def report_from_survivors(survivors: DataFrame, patterns: DataFrame, attacks: Da
     Equal to ``all_transactions(label_transactions(survivors, patterns), attacks, typologies)``:
     every attempt a pattern row names is an attempt of ``attacks``.
     """
-    joined = survivors.join(enriched_labels(patterns, attacks, typologies), ["transaction_id", "risk_type"], "left")
+    joined = label_by_transaction(survivors, enriched_labels(patterns, attacks, typologies))
     return (
         joined.withColumn("status", alert_status("Is_Laundering"))
         .withColumnRenamed("Timestamp", "transaction_timestamp")
