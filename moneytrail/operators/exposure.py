@@ -90,10 +90,9 @@ def ledger_accounts(staged: DataFrame, master: DataFrame) -> DataFrame:
 
 def unknown_counterparties(staged: DataFrame, master: DataFrame) -> DataFrame:
     """Ledger accounts missing from the master, with the volume account measures drop."""
-    legs = ledger_legs(staged)
+    # Aggregate first (map-side, so a busy account is no hot spot), then drop known accounts.
     known = master_keys(master)
-    missing = legs.join(known, ["bank", "account"], "left_anti")
-    return missing.groupBy("bank", "account").agg(
+    per_account = ledger_legs(staged).groupBy("bank", "account").agg(
         F.count_if(_is_out()).alias("sent"),
         F.count_if(~_is_out()).alias("received"),
         _sum0(F.when(_is_out(), F.col("amount"))).alias("amount_out"),
@@ -101,11 +100,12 @@ def unknown_counterparties(staged: DataFrame, master: DataFrame) -> DataFrame:
         # A flagged self-transfer gives two legs of one account; count it once.
         F.count_if(_flagged() & (_is_out() | ~F.col("is_self"))).alias("flagged"),
     )
+    return per_account.join(known, ["bank", "account"], "left_anti")
 
 
 def dormant_master_accounts(staged: DataFrame, master: DataFrame) -> DataFrame:
     """Master accounts that are neither payer nor payee of any staged row."""
-    active = ledger_legs(staged).select("bank", "account")
+    active = ledger_legs(staged).select("bank", "account").distinct()
     rows = master.where(_known("Bank_ID", "Account_Number")).select(
         F.col("Bank_ID").alias("bank"), F.col("Account_Number").alias("account"), "risk_type", "Entity_ID"
     )
