@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from moneytrail.operators import investigate
 from moneytrail.plans import investigations as inv
-from moneytrail.plans import reference_sql as sql
+from moneytrail.plans import sql_statements as sql
 from moneytrail.plans.inputs import Inputs
 from tests.conftest import duck_for
 

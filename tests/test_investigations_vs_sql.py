@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from moneytrail.plans import investigations as inv
-from moneytrail.plans import reference_sql as sql
+from moneytrail.plans import sql_statements as sql
 from moneytrail.plans import staging
 from tests.conftest import assert_same_rows, duck_for
 
