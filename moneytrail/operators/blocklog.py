@@ -244,45 +244,40 @@ def flatten_pattern_log(log: DataFrame, chunk_bits: int = DEFAULT_CHUNK_BITS) ->
 
 
 def audit_blocks(log: DataFrame, chunk_bits: int = DEFAULT_CHUNK_BITS) -> DataFrame:
-    """One row per block: header, data lines, valid rows, quarantined lines and whether END closed it."""
+    """One row per block: header, data lines, valid rows, quarantined lines and whether END closed it.
+
+    A single aggregation over the numbered lines: a block's BEGIN line, its
+    data lines and the END that closes it all carry the block's number, and
+    lines outside blocks are told apart by the marker they lie under.
+    """
     blocked = assign_blocks(clean_lines(log), chunk_bits)
-    begins = blocked.where(F.col("kind") == BEGIN)
-    name, _ = header_fields(F.col("text"))
-    heads = begins.select(
-        "risk_type",
-        "attack_n",
-        F.col("line_no").alias("first_line_no"),
-        F.col("text").alias("header"),
-        name.alias("pattern_name"),
-    )
+    begin = F.col("kind") == BEGIN
     inside = F.col("prev_kind") == BEGIN
+    data = F.col("kind").isNull() & inside
+    closing = (F.col("kind") == END) & inside
     per_block = (
-        blocked.where(F.col("kind").isNull() & inside)
-        .withColumn("valid", valid_transfer_line(F.col("text")))
+        blocked.where(F.col("attack_n") > 0)
         .groupBy("risk_type", "attack_n")
-        .agg(F.count("*").alias("data_lines"), F.count_if("valid").alias("valid_rows"))
-    )
-    closed = (
-        blocked.where((F.col("kind") == END) & inside)
-        .select("risk_type", "attack_n")
-        .distinct()
-        .withColumn("has_end", F.lit(True))
-    )
-    return (
-        heads.join(per_block, ["risk_type", "attack_n"], "left")
-        .join(closed, ["risk_type", "attack_n"], "left")
-        .select(
-            "risk_type",
-            "attack_n",
-            "first_line_no",
-            "header",
-            "pattern_name",
-            F.coalesce("data_lines", F.lit(0)).cast("long").alias("data_lines"),
-            F.coalesce("valid_rows", F.lit(0)).cast("long").alias("valid_rows"),
-            (F.coalesce("data_lines", F.lit(0)) - F.coalesce("valid_rows", F.lit(0))).cast("long").alias("quarantined"),
-            F.coalesce("has_end", F.lit(False)).alias("has_end"),
+        .agg(
+            F.min(F.when(begin, F.col("line_no"))).alias("first_line_no"),
+            F.max(F.when(begin, F.col("text"))).alias("header"),
+            F.count_if(data).alias("data_lines"),
+            F.count_if(data & valid_transfer_line(F.col("text"))).alias("valid_rows"),
+            F.max(closing).alias("has_end"),
         )
     )
+    name, _ = header_fields(F.col("header"))
+    return per_block.select(
+        "risk_type",
+        "attack_n",
+        "first_line_no",
+        "header",
+        name.alias("pattern_name"),
+        F.col("data_lines").cast("long").alias("data_lines"),
+        F.col("valid_rows").cast("long").alias("valid_rows"),
+        (F.col("data_lines") - F.col("valid_rows")).cast("long").alias("quarantined"),
+        F.coalesce("has_end", F.lit(False)).alias("has_end"),
+    )
 
 
 def warn_missing_logs(log_lines: DataFrame, transfers: DataFrame, groups: tuple[str, ...] = ("HI", "LI")) -> list[str]:
