@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LAST_BUCKET = "9999-12-31 23:59:00"
+# Bucket of NULL times: after every real minute (minutes since 1970).
+LAST_BUCKET = 2**62
 
 
 def number_in_time_order(
@@ -31,11 +32,11 @@ def number_in_time_order(
     With ``total_col`` the group's row count is added as well.
     """
     bucket = "_minute_bucket"
-    # NULL times share a bucket after every real minute; a non-NULL bucket keeps
-    # the join below a plain equi-join, whose partitioning the last window reuses.
-    x = df.withColumn(
-        bucket, F.coalesce(F.date_trunc("minute", F.col(time_col)), F.lit(LAST_BUCKET).cast("timestamp"))
-    )
+    # Minutes since 1970 without the session time zone; NULL times share a bucket
+    # after every real minute, and a non-NULL bucket keeps the join below a plain
+    # equi-join, whose partitioning the last window reuses.
+    minutes = F.timestamp_diff("MINUTE", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(time_col))
+    x = df.withColumn(bucket, F.coalesce(minutes, F.lit(LAST_BUCKET)))
     counts = x.groupBy(*group_cols, bucket).agg(F.count("*").alias("_bucket_rows"))
     before = Window.partitionBy(*group_cols).orderBy(F.col(bucket)).rowsBetween(
         Window.unboundedPreceding, -1
