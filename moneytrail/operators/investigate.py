@@ -35,6 +35,11 @@ def _sum0(c: F.Column) -> F.Column:
     return money_sum0(c)
 
 
+def _ntz(t: datetime) -> F.Column:
+    """A wall-clock time literal, independent of the session time zone."""
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def _prune_months(report: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
     """On a stored report (with its month column) also filter months, so Spark skips whole partitions."""
     if "txn_month" not in report.columns:
@@ -59,9 +64,9 @@ def high_risk_ledger(
     """
     cand = _prune_months(report, start, end).where(_alert() & F.col("transaction_timestamp").isNotNull())
     if start is not None:
-        cand = cand.where(F.col("transaction_timestamp") >= F.lit(start).cast("timestamp_ntz"))
+        cand = cand.where(F.col("transaction_timestamp") >= _ntz(start))
     if end is not None:
-        cand = cand.where(F.col("transaction_timestamp") < F.lit(end).cast("timestamp_ntz"))
+        cand = cand.where(F.col("transaction_timestamp") < _ntz(end))
     ranked = cand.withColumn("amount_rank", F.rank().over(Window.orderBy(F.col("Amount_Paid").desc_nulls_last())))
     return ranked.where(F.col("amount_rank") <= k).select(
         F.col("amount_rank").cast("long").alias("amount_rank"),

@@ -12,6 +12,7 @@ QUERIES = {
     "pass_through": lambda i: shapes.pass_through_accounts(i.staged),
     "history": lambda i: investigate.account_history(i.report).select("bank", "account", "transaction_timestamp", "seq"),
     "daily": lambda i: investigate.daily_alert_trend(i.report),
+    "top_alerts": lambda i: investigate.high_risk_ledger(i.report),
 }
 
 
