@@ -280,14 +280,13 @@ def audit_blocks(log: DataFrame, chunk_bits: int = DEFAULT_CHUNK_BITS) -> DataFr
     )
 
 
-def warn_missing_logs(log_lines: DataFrame, transfers: DataFrame, groups: tuple[str, ...] = ("HI", "LI")) -> list[str]:
-    """Warn about each group (expected or present in the ledger) that has no log lines; return them.
+def warn_missing_logs(log_lines: DataFrame, groups: tuple[str, ...] = ("HI", "LI")) -> list[str]:
+    """Warn about each expected group that has no log lines; return those groups.
 
-    Only the distinct group names are collected, a handful of values.
+    Only the distinct group names of the log are collected, a handful of values.
     """
     have = {r[0] for r in log_lines.select("risk_type").distinct().collect()}
-    expected = set(groups) | {r[0] for r in transfers.select("risk_type").distinct().collect()}
-    missing = sorted(g for g in expected if g is not None and g not in have)
+    missing = sorted(g for g in groups if g not in have)
     for g in missing:
         message = f"no laundering-attempt log lines for group {g}; it yields no pattern rows"
         log.warning(message)

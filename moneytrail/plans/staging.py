@@ -13,10 +13,10 @@ from moneytrail.plans.inputs import Inputs
 def flatten_pattern_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat pattern rows: one row per valid transfer line inside a block of each group's log.
 
-    A group that has ledger rows but no log lines gets a warning (and no rows).
+    An expected group (HI, LI) without log lines gets a warning (and no rows).
     """
     i = Inputs.shared(spark, data_dir)
-    blocklog.warn_missing_logs(i.pattern_log, i.transfers)
+    blocklog.warn_missing_logs(i.pattern_log)
     return i.flat_patterns
 
 

@@ -91,6 +91,6 @@ def test_carry_continues_numbering_across_batches(spark):
 
 def test_missing_group_warns(spark):
     log = _log(spark).where(F.col("risk_type") == "HI")
-    transfers = spark.createDataFrame([("LI",), ("HI",)], "risk_type string")
     with pytest.warns(UserWarning):
-        assert blocklog.warn_missing_logs(log, transfers) == ["LI"]
+        assert blocklog.warn_missing_logs(log) == ["LI"]
+    assert blocklog.warn_missing_logs(_log(spark)) == []
