@@ -73,3 +73,24 @@ def test_text_log_reads_in_file_order(spark, odd_dir):
     want = blocklog.flatten_pattern_log(lines).select(*cols)
     got = blocklog.flatten_pattern_log(back).select(*cols)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_period_query_prunes_month_partitions(spark, small_dir):
+    import contextlib
+    import io
+
+    from moneytrail.operators import investigate
+
+    report = Inputs.shared(spark, small_dir).report
+    out = _fresh("report-months-") + "/all_transactions"
+    sinks.write_report(report, out)
+    stored = spark.read.parquet(out)
+    top = investigate.high_risk_ledger(stored)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        top.explain("formatted")
+    plan = buf.getvalue()
+    pruning = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert pruning and "txn_month" in pruning[0]
+    assert "PushedFilters" in plan
+    assert top.count() == investigate.high_risk_ledger(report).count()
