@@ -9,6 +9,7 @@ missing from the master, a bad time and a padded account.
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from moneytrail.operators import accounts, blocklog, ledger, patterns, report
 from moneytrail.schemas import TRANSFER_SCHEMA
@@ -53,7 +54,7 @@ def _ledger(spark):
         for line in lines:
             f = line.split(",")
             rows.append((*f[:5], float(f[5]), f[6], float(f[7]), f[8], f[9], int(f[10]), group))
-    schema = TRANSFER_SCHEMA.add("risk_type", "string")
+    schema = T.StructType([*TRANSFER_SCHEMA.fields, T.StructField("risk_type", T.StringType())])
     return spark.createDataFrame(rows, schema)
 
 

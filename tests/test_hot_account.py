@@ -12,6 +12,7 @@ from datetime import datetime, timedelta
 import duckdb
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from moneytrail.operators import graph, investigate, shapes
 from moneytrail.operators.report import report_from_survivors
@@ -42,7 +43,7 @@ def _rows(n: int = 3000, seed: int = 5):
 
 @pytest.fixture(scope="module")
 def hot(spark):
-    raw = spark.createDataFrame(_rows(), TRANSFER_SCHEMA.add("risk_type", "string"))
+    raw = spark.createDataFrame(_rows(), T.StructType([*TRANSFER_SCHEMA.fields, T.StructField("risk_type", T.StringType())]))
     empty = spark.createDataFrame([], "transaction_id long, risk_type string, attack_id long, pattern_name string, attack_details string, pattern_description string")
     survivors = keyed_survivors(raw)
     labels = empty.select("transaction_id", "risk_type", "attack_id")
