@@ -27,7 +27,7 @@ MOST_TERMS, LEAST_G = 4096, 20.0
 #: Beside whole words, terms are word beginnings of so many bytes, which inflected forms share.
 BEGINNING = 4
 NEIGHBOURS = 25
-BLOCK_EXAMPLES = 64
+BLOCK_EXAMPLES = 256
 PREDICT_FROM = 0.7
 
 
@@ -56,34 +56,44 @@ class ExampleIndex:
         self.known, self.idf = known, idf
         order = sorted((i for i, v in enumerate(vectors) if len(v[0])), key=lambda i: int(vectors[i][0][vectors[i][1].argmax()]))
         self.ids, self.labels = [ids[i] for i in order], labels[order].astype(float)
-        self.blocks, blocks = [], range(0, len(order), BLOCK_EXAMPLES)
-        self.highest = np.zeros((len(blocks), len(known)), np.float32)
-        for b, first in enumerate(blocks):
-            own = [vectors[i] for i in order[first : first + BLOCK_EXAMPLES]]
-            terms, weights = (np.concatenate(x) for x in zip(*own, strict=True))
-            self.blocks.append((np.repeat(np.arange(len(own)), [len(x) for x, _ in own]), terms, weights, len(own)))
-            np.maximum.at(self.highest[b], terms, np.nextafter(weights.astype(np.float32), np.float32(2)))
+        own = [vectors[i] for i in order]
+        sizes, empty = [len(x) for x, _ in own], np.zeros(0)
+        terms, weights = (np.concatenate([empty, *(v[i] for v in own)]) for i in (0, 1))
+        by_term, example = np.argsort(terms, kind="stable"), np.repeat(np.arange(len(own)), sizes)
+        self.example, self.weights = example[by_term], weights[by_term]
+        self.start = np.searchsorted(terms[by_term], np.arange(len(known) + 1))
+        self.block = self.example // BLOCK_EXAMPLES
+        self.highest = np.zeros((len(own) // BLOCK_EXAMPLES + 1, len(known)))
+        np.maximum.at(self.highest, (example // BLOCK_EXAMPLES, terms.astype(np.int64)), weights + 1e-9)
         rest = [bool(labels[i]) for i, v in enumerate(vectors) if not len(v[0])]
         self.otherwise = (sum(rest) + 0.01) / (len(rest) + 1)
         self.base = float(labels.mean()) if len(labels) else 0.0
         self.slope, self.shift = 1.0, 0.0
 
     def nearest(self, at: np.ndarray, weights: np.ndarray, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the nearest examples with a term in common; ties go to the block that promises most."""
-        query = np.zeros(len(self.known))
-        query[at] = weights
+        """Positions and cosines of the nearest examples with a term in common.
+
+        The block that promises most is scored first, then all that can still beat the k-th cosine in
+        it; ties go to the first block, then to the order of the index.
+        """
         promise = self.highest[:, at] @ weights
+        best = int(promise.argmax())
         found, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for b in np.argsort(-promise, kind="stable"):
-            if promise[b] <= (cosines[-1] if len(cosines) == NEIGHBOURS else 0):
-                break
-            example, terms, own, n = self.blocks[b]
-            got = np.bincount(example, query[terms] * own, n)
-            near = np.flatnonzero(got > 0)
-            near = near[near + b * BLOCK_EXAMPLES != leave_out]
-            found, cosines = np.concatenate([found, near + b * BLOCK_EXAMPLES]), np.concatenate([cosines, got[near]])
-            best = np.argsort(-cosines, kind="stable")[:NEIGHBOURS]
-            found, cosines = found[best], cosines[best]
+        for blocks in (np.arange(len(promise)) == best, np.arange(len(promise)) != best):
+            blocks &= promise > (cosines[-1] if len(cosines) == NEIGHBOURS else 0)
+            if not blocks.any():
+                continue
+            total = np.zeros(len(self.ids))
+            for term, weight in zip(at.tolist(), weights.tolist(), strict=True):
+                own = slice(self.start[term], self.start[term + 1])
+                wanted = blocks[self.block[own]]
+                total[self.example[own][wanted]] += weight * self.weights[own][wanted]
+            if leave_out >= 0:
+                total[leave_out] = 0
+            near = np.flatnonzero(total > (cosines[-1] if len(cosines) == NEIGHBOURS else 0))
+            found, cosines = np.concatenate([found, near]), np.concatenate([cosines, total[near]])
+            order = np.argsort(-cosines, kind="stable")[:NEIGHBOURS]
+            found, cosines = found[order], cosines[order]
         return found, cosines
 
     def vote(self, found: np.ndarray, cosines: np.ndarray) -> float:
