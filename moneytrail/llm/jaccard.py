@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moneytrail.llm.links import connected
-from moneytrail.llm.tables import written
+from moneytrail.llm.tables import with_keys, written
 from moneytrail.llm.words import mixed, shingle_numbers, word_numbers
 from moneytrail.session import unique_folder
 
@@ -111,8 +111,8 @@ def region_members(sets: DataFrame, percent: int) -> DataFrame:
 
 def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a, b``) whose sets share at least ``percent`` of their union."""
-    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    held = written(sets.join(needed, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets")
+    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
+    held = written(with_keys(sets, needed).groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

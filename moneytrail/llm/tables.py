@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from moneytrail.session import unique_folder
 
+#: Keys that are sent to every executor, 8 bytes each; more are joined by shuffle.
+MOST_SENT_KEYS = 1_000_000
+
 
 def written(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` as a new Parquet table in the session's shared folder.
@@ -16,3 +20,13 @@ def written(rows: DataFrame, name: str) -> DataFrame:
     path = unique_folder(rows.sparkSession, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in ``keys``, one column of longs that ``rows`` has too.
+
+    Wide rows stay where they are as long as the keys are few enough to send out.
+    """
+    keys = written(keys.distinct(), "keys")
+    few = keys.limit(MOST_SENT_KEYS + 1).count() <= MOST_SENT_KEYS
+    return rows.join(F.broadcast(keys) if few else keys, keys.columns, "left_semi")
