@@ -60,13 +60,14 @@ def _nearest(centres: list[list[float]]) -> F.Column:
     return best
 
 
-def kmeans_fixed_point(points: DataFrame, k: int, seed: int = 7, max_rounds: int = 100) -> tuple[DataFrame, list[list[float]]]:
+def kmeans_fixed_point(points: DataFrame, k: int, seed: int = 7, max_rounds: int = 1000) -> tuple[DataFrame, list[list[float]]]:
     """Cluster ``points`` (columns ``FEATURES``) into ``k`` non-empty clusters at a Lloyd fixed point.
 
     Spark ML k-means gives the starting centres; Lloyd rounds then continue
     until every point's centre is the mean of its cluster and no cluster is
     empty (an empty cluster is re-seeded with the point farthest from its
-    centre).
+    centre). ``points`` must hold at least ``k`` distinct ones. Raises an error
+    if no fixed point is reached in ``max_rounds``.
     """
     if k == 1:
         # One cluster: its centre is the mean of all points, trivially the nearest.
@@ -74,7 +75,9 @@ def kmeans_fixed_point(points: DataFrame, k: int, seed: int = 7, max_rounds: int
     vec = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0).fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = points
+    if len(centres) < k:  # Spark returns fewer when its starting points coincide
+        more = points.select(*FEATURES).distinct().orderBy(*FEATURES).limit(2 * k).collect()
+        centres += [list(p) for p in map(tuple, more) if list(p) not in centres][: k - len(centres)]
     for _ in range(max_rounds):
         assigned = points.withColumn("cluster", _nearest(centres))
         means = {r["cluster"]: [r[c] for c in FEATURES] for r in assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in FEATURES]).collect()}
@@ -85,10 +88,10 @@ def kmeans_fixed_point(points: DataFrame, k: int, seed: int = 7, max_rounds: int
             centres = [means.get(i, [far[c] for c in FEATURES] if i == empty[0] else centres[i]) for i in range(k)]
             continue
         new = [means[i] for i in range(k)]
-        if all(math.isclose(a, b, rel_tol=0, abs_tol=0) for x, y in zip(new, centres) for a, b in zip(x, y)):
-            break
+        if all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for x, y in zip(new, centres) for a, b in zip(x, y)):
+            return assigned, centres
         centres = new
-    return assigned, centres
+    raise RuntimeError(f"k-means found no fixed point in {max_rounds} rounds")
 
 
 def orphan_clustering(orphans: DataFrame, k: int = 8) -> DataFrame:

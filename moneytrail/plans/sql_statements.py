@@ -467,12 +467,15 @@ FAN_OUT_PEAKS = _fan("From_Bank", "Account", "To_Bank", "Account_4", "max_distin
 FAN_IN_PEAKS = _fan("To_Bank", "Account_4", "From_Bank", "Account", "max_distinct_payers")
 
 PASS_THROUGH_CREDITS = _shape(
-    """credits AS (
-  SELECT rid, To_Bank AS bank, Account_4 AS account, Receiving_Currency AS cur, Timestamp AS t, Amount_Received AS amt
-  FROM shape_rows WHERE Amount_Received > 0
+    """pass_rows AS (
+  SELECT * FROM stg_trans WHERE Timestamp IS NOT NULL
+    AND NOT (From_Bank IS NOT DISTINCT FROM To_Bank AND Account IS NOT DISTINCT FROM Account_4)
+), credits AS (
+  SELECT To_Bank AS bank, Account_4 AS account, Receiving_Currency AS cur, Timestamp AS t, Amount_Received AS amt
+  FROM pass_rows WHERE Amount_Received > 0 AND To_Bank IS NOT NULL AND Account_4 IS NOT NULL
 ), judged AS (
   SELECT c.bank, c.account,
-    coalesce((SELECT sum(CAST(CAST(o.Amount_Paid AS VARCHAR) AS DECIMAL(38,6))) FROM shape_rows o
+    coalesce((SELECT sum(CAST(CAST(o.Amount_Paid AS VARCHAR) AS DECIMAL(38,6))) FROM pass_rows o
       WHERE o.From_Bank = c.bank AND o.Account = c.account AND o.Payment_Currency = c.cur
         AND o.Timestamp > c.t AND o.Timestamp <= c.t + INTERVAL 24 HOUR), 0)
       >= CAST(0.9 AS DECIMAL(38,6)) * CAST(CAST(c.amt AS VARCHAR) AS DECIMAL(38,6)) AS passes

@@ -62,3 +62,13 @@ def test_typology_model_beats_majority_guess(spark):
     majority = max(counts) / sum(counts)
     assert not math.isnan(acc)
     assert acc >= majority
+
+
+def test_clusters_of_few_distinct_points(spark):
+    """Many copies of few points: Spark's own start may give fewer centres than asked for."""
+    from moneytrail.operators.learning import FEATURES, kmeans_fixed_point
+
+    rows = [tuple(float(i == j) * (1 + i) for j in range(len(FEATURES))) for i in range(8)]
+    points = spark.createDataFrame([rows[0]] * 2000 + rows, " double, ".join(FEATURES) + " double")
+    assigned, centres = kmeans_fixed_point(points, min(8, len(set(rows))))
+    assert len(centres) == len(set(rows)) == assigned.select("cluster").distinct().count()
