@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moneytrail.functions.money import money_diff0, money_sum, money_sum0
 
 from moneytrail.functions.cleaning import clean_bank, strip_ws
+from moneytrail.operators.ordering import top_ranked
 
 ACCOUNT_OUTPUT_COLUMNS = [
     "Entity_Name",
@@ -154,19 +155,11 @@ def entity_rollup(staged_accounts: DataFrame) -> DataFrame:
 
 
 def top_laundering_accounts(staged_accounts: DataFrame, k: int = 100) -> DataFrame:
-    """Per group, the master accounts with the highest laundering value; ties at the cut all appear.
-
-    Filtering on ``rank() <= k`` lets Spark keep only the top rows of each
-    group in every input partition before the shuffle.
-    """
-    from pyspark.sql import Window
-
+    """Per group, the master accounts with the highest laundering value; ties at the cut all appear."""
     rows = staged_accounts.distinct().where(F.col("total_laundering_value") > 0)
-    w = Window.partitionBy("risk_type").orderBy(F.col("total_laundering_value").desc())
-    ranked = rows.withColumn("value_rank", F.rank().over(w)).where(F.col("value_rank") <= k)
-    return ranked.select(
+    return top_ranked(rows, k, F.col("total_laundering_value").desc(), "value_rank", ["risk_type"]).select(
         "risk_type",
-        F.col("value_rank").cast("long").alias("value_rank"),
+        "value_rank",
         "Bank_ID",
         "Account_Number",
         "Entity_ID",

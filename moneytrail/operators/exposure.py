@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moneytrail.functions.money import money_sum, money_sum0
 
 from moneytrail.operators.ledger import dedup_transactions, with_copy_rank, with_transaction_id
+from moneytrail.operators.ordering import top_ranked
 from moneytrail.functions.cleaning import parse_event_time
 from moneytrail.schemas import DEDUP_KEY
 
@@ -190,12 +191,10 @@ def approx_counterparty_counts(staged: DataFrame, rsd: float = 0.01) -> DataFram
 
 def top_hub_accounts(staged: DataFrame, master: DataFrame, k: int = 100) -> DataFrame:
     """The accounts with the most distinct counterparties; every account tied at the cut is kept."""
-    act = account_activity(staged)
-    ranked = act.withColumn("hub_rank", F.rank().over(Window.orderBy(F.col("counterparties").desc())))
-    top = ranked.where(F.col("hub_rank") <= k)
+    top = top_ranked(account_activity(staged), k, F.col("counterparties").desc(), "hub_rank")
     known = master_keys(master).withColumn("in_master", F.lit(True))
     return top.join(known, ["bank", "account"], "left").select(
-        F.col("hub_rank").cast("long").alias("hub_rank"),
+        "hub_rank",
         "bank",
         "account",
         "counterparties",

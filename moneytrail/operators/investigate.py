@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from moneytrail.functions.money import money_sum, money_sum0
 
-from moneytrail.operators.ordering import number_in_time_order
+from moneytrail.operators.ordering import number_in_time_order, top_ranked
 
 ALERT = "High Alert"
 ORPHAN_GROUP = "ORPHAN"
@@ -67,9 +67,8 @@ def high_risk_ledger(
         cand = cand.where(F.col("transaction_timestamp") >= _ntz(start))
     if end is not None:
         cand = cand.where(F.col("transaction_timestamp") < _ntz(end))
-    ranked = cand.withColumn("amount_rank", F.rank().over(Window.orderBy(F.col("Amount_Paid").desc_nulls_last())))
-    return ranked.where(F.col("amount_rank") <= k).select(
-        F.col("amount_rank").cast("long").alias("amount_rank"),
+    return top_ranked(cand, k, F.col("Amount_Paid").desc_nulls_last(), "amount_rank").select(
+        "amount_rank",
         "transaction_id",
         "attack_id",
         "transaction_timestamp",

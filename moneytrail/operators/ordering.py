@@ -1,4 +1,4 @@
-"""Numbering rows in time order per group without sending a group to one task.
+"""Numbering and ranking rows per group without sending a group to one task.
 
 A plain ``row_number()`` over ``partitionBy(group).orderBy(time)`` sorts every
 row of a group in one task. One account (a clearing account, a cash desk) can
@@ -17,11 +17,28 @@ NULL (callers drop rows without a group first).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Bucket of NULL times: after every real minute (minutes since 1970).
 LAST_BUCKET = 2**62
+# Parts of a group that are ranked apart before their best rows meet.
+RANKED_PARTS = 64
+
+
+def top_ranked(df: DataFrame, k: int, by: Column, out_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Rows with rank 1..k in the order ``by`` within each group, all rows tied at the cut included.
+
+    A row among a group's first k is among the first k of any part of it. So each group is cut into
+    parts by a hash of the row, and only the first k of every part meet in one task.
+    """
+    part = "_part"
+    parts = df.withColumn(part, F.pmod(F.xxhash64(*df.columns), F.lit(RANKED_PARTS)))
+    first = parts.withColumn(out_col, F.rank().over(Window.partitionBy(*group_cols, part).orderBy(by))).where(F.col(out_col) <= k)
+    ranked = first.drop(part).withColumn(out_col, F.rank().over(Window.partitionBy(*group_cols).orderBy(by)).cast("long"))
+    return ranked.where(F.col(out_col) <= k)
 
 
 def number_in_time_order(
