@@ -1,9 +1,9 @@
 """Session helpers: where jobs may write intermediate and output tables.
 
 Jobs that need a durable folder (checkpoints, materialized tables) use the
-shared folder the cluster names in ``spark.checkpoint.dir``. Only when the
-session has none (a local test session) is a private folder created and
-registered as the checkpoint folder.
+shared folder the cluster names in ``spark.checkpoint.dir``. Only a local
+session may leave it unset; a private folder is then created and registered as
+the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -17,13 +17,15 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up if the session has none."""
+    """The session's shared checkpoint folder, set up if a local session has none."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="moneytrail-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EPOCH = "epoch"
+# No folder, or one without data files, as a stopped first write leaves it.
+NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
@@ -22,10 +24,15 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """Read a Parquet table, or return ``None`` (or an empty frame of ``schema``) when it does not exist yet."""
+    """Read a Parquet table, or return ``None`` (or an empty frame of ``schema``) when nothing was stored yet.
+
+    Any other failure to read it is raised, so that a table is never taken for a new one.
+    """
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() not in NOTHING_STORED:
+            raise
         if schema is None:
             return None
         return spark.createDataFrame([], schema)
