@@ -1,26 +1,24 @@
 """Inputs of the jobs of one data folder: the raw tables and the staged tables built from them.
 
 ``Inputs`` builds every staged table lazily from the raw tables. Jobs use
-``Inputs.shared``, which builds the staged tables once per session and data
-folder and writes them as Parquet under the session's checkpoint folder:
-later jobs read the stored tables (with column pruning and filter pushdown)
-instead of re-staging the ledger, and a lost executor recomputes from stored
-data rather than from the raw inputs. The staged
-ledger is the report without its attempt-description columns, so only the
-report is stored for both.
+``Inputs.shared``, which replaces the stored tables on first use in a session
+and then reads them, with column pruning and filter pushdown. After
+``Inputs.read_built``, jobs read the tables of the last daily rebuild instead
+and stage nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moneytrail.operators import accounts as acc
 from moneytrail.operators import blocklog, ledger, patterns, report
-from moneytrail.schemas import DEFAULT_DATASET_SIZE, STAGED_TRANSFER_COLUMNS
-from moneytrail.session import checkpoint_root, unique_folder
-from moneytrail.sources import tables
+from moneytrail.schemas import DEFAULT_DATASET_SIZE
+from moneytrail.session import checkpoint_root, job_folder
+from moneytrail.sources import sinks, tables
 
 
 class Inputs:
@@ -92,56 +90,87 @@ class Inputs:
         return acc.stage_accounts(self.bank_accounts, self.staged)
 
     @classmethod
-    def shared(cls, spark: SparkSession, data_dir: str, dataset_size: str = DEFAULT_DATASET_SIZE) -> "Inputs":
+    def shared(cls, spark: SparkSession, data_dir: str, dataset_size: str = DEFAULT_DATASET_SIZE) -> Inputs:
         """The session's stored inputs of ``data_dir`` (built on first use).
 
         The stored tables reflect the input files when they were first used
         in this session; start a new session to pick up replaced inputs.
         """
         checkpoint_root(spark)
-        key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), dataset_size)
+        key = _key(spark, data_dir, dataset_size)
         found = _SHARED.get(key)
         if found is None:
             found = _SHARED[key] = StoredInputs(spark, data_dir, dataset_size)
         return found
 
+    @classmethod
+    def read_built(
+        cls, spark: SparkSession, data_dir: str, tables_dir: str, dataset_size: str = DEFAULT_DATASET_SIZE
+    ) -> Inputs:
+        """Let this session's jobs over ``data_dir`` read the tables that a rebuild has written to ``tables_dir``."""
+        found = _SHARED[_key(spark, data_dir, dataset_size)] = BuiltInputs(spark, data_dir, dataset_size)
+        found.folder = tables_dir.rstrip("/")
+        return found
+
+
+def _key(spark: SparkSession, data_dir: str, dataset_size: str) -> tuple[str, str, str]:
+    return spark.sparkContext.applicationId, data_dir.rstrip("/"), dataset_size
+
 
 _SHARED: dict[tuple[str, str, str], Inputs] = {}
 
 
 class StoredInputs(Inputs):
-    """Inputs whose staged tables are written once as Parquet and then read from storage.
+    """Inputs whose staged tables are written once and then read from storage.
 
-    The tables go to a fresh folder under the session's checkpoint root, so
-    sessions never overwrite each other's tables, and reading them back as
-    Parquet gives later jobs column pruning and filter pushdown.
+    Each data folder has one folder of tables under the session's checkpoint
+    root. A later session replaces them; two sessions at once need checkpoint
+    folders of their own.
     """
 
     @cached_property
     def folder(self) -> str:
-        return unique_folder(self.spark, "staged")
+        return job_folder(self.spark, f"tables/{self.dataset_size}", self.data_dir)
 
-    def _store(self, df: DataFrame, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+    def _table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return sinks.replace_table(build(), f"{self.folder}/{name}")
 
     @cached_property
     def patterns(self) -> DataFrame:
-        return self._store(super().patterns, "stg_patterns")
+        return self._table("stg_patterns", lambda: patterns.stage_patterns(self.flat_patterns, self.dataset_size))
+
+    @cached_property
+    def staged(self) -> DataFrame:
+        return self._table("stg_trans", lambda: ledger.label_transactions(self.survivors, self.patterns))
 
     @cached_property
     def attacks(self) -> DataFrame:
-        return self._store(super().attacks, "stg_attacks")
+        return self._table("stg_attacks", lambda: patterns.build_attacks(self.patterns))
 
     @cached_property
     def typologies(self) -> DataFrame:
-        return self._store(super().typologies, "ref_attack_patterns")
+        return self._table("ref_attack_patterns", lambda: patterns.build_typologies(self.attacks, self.typology_notes))
+
+    @cached_property
+    def staged_accounts(self) -> DataFrame:
+        return self._table("stg_accounts", lambda: acc.stage_accounts(self.bank_accounts, self.staged))
 
     @cached_property
     def report(self) -> DataFrame:
-        return self._store(super().report, "all_transactions")
+        """The report in time order, partitioned by month (``txn_month``), so that period queries skip other months."""
+        path = f"{self.folder}/all_transactions"
+        sinks.write_report(report.all_transactions(self.staged, self.attacks, self.typologies), path)
+        return self.spark.read.parquet(path)
+
+
+class BuiltInputs(StoredInputs):
+    """Inputs whose staged tables a rebuild has already written."""
+
+    folder: str
+
+    def _table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{name}")
 
     @cached_property
-    def staged(self) -> DataFrame:
-        return self.report.withColumnRenamed("transaction_timestamp", "Timestamp").select(*STAGED_TRANSFER_COLUMNS)
+    def report(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/all_transactions")

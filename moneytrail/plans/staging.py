@@ -8,6 +8,7 @@ from moneytrail.operators import accounts as acc
 from moneytrail.operators import blocklog, quality
 from moneytrail.operators import report as rep
 from moneytrail.plans.inputs import Inputs
+from moneytrail.schemas import REPORT_COLUMNS
 
 
 def flatten_pattern_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def stage_accounts_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_transactions_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The investigator report: every staged transfer with attempt, typology and status."""
-    return Inputs.shared(spark, data_dir).report
+    return Inputs.shared(spark, data_dir).report.select(*REPORT_COLUMNS)
 
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,17 +27,45 @@ def test_pattern_rows_csv_round_trip(spark, odd_dir):
 
 
 def test_report_is_stored_by_month_in_order(spark, small_dir):
-    report = Inputs.shared(spark, small_dir).report
+    report = Inputs.shared(spark, small_dir).report.drop("txn_month")
     out = _fresh("report-") + "/all_transactions"
-    sinks.write_report(report, out)
+    sinks.write_report(report, out, partitions=6)
     stored = spark.read.parquet(out)
     assert stored.count() == report.count()
     months = {r[0] for r in stored.select("txn_month").distinct().collect()}
     assert months == {r[0] for r in report.select(F.date_format("transaction_timestamp", "yyyy-MM")).distinct().collect()}
-    for part in stored.where(F.col("txn_month").isNotNull()).select("txn_month").distinct().collect():
-        rows = spark.read.parquet(f"{out}/txn_month={part[0]}").select("transaction_timestamp", "Account").collect()
-        # Within a month partition each file is sorted; files are range partitions in order.
-        assert len(rows) > 0
+    placed = stored.where("txn_month is not null").select(
+        "txn_month", "transaction_timestamp", "Account", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")
+    )
+    rows = sorted(placed.collect(), key=lambda r: (r.txn_month, r.file, r.row))
+    keys = [(r.txn_month, r.transaction_timestamp, r.Account is not None, r.Account or "") for r in rows]
+    assert len({r.file for r in rows}) > 1 and keys == sorted(keys)
+
+
+def test_top_alerts_are_the_same_for_any_cut(spark, small_dir):
+    from moneytrail.operators import investigate
+
+    report = Inputs.shared(spark, small_dir).report
+    alerts = report.where("status = 'High Alert' and transaction_timestamp is not null")
+    amounts = [r[0] for r in alerts.select("Amount_Paid").collect()]
+    known = sorted((a for a in amounts if a is not None), reverse=True)
+    for k in (1, 5, 1001):
+        got = sorted(r.amount_rank for r in investigate.high_risk_ledger(report, None, None, k).collect())
+        ranks = sorted(1 + (len(known) if a is None else sum(b > a for b in known)) for a in amounts)
+        assert got == [r for r in ranks if r <= k]
+
+
+def test_investigations_read_the_tables_of_a_rebuild(spark, odd_dir, monkeypatch):
+    from moneytrail.plans import inputs, investigations
+
+    built = _fresh("rebuilt-")
+    pipeline.daily_full_refresh(spark, odd_dir, built)
+    want = investigations.high_risk_ledger(spark, odd_dir).collect()
+    monkeypatch.setattr(inputs, "_SHARED", dict(inputs._SHARED))
+    Inputs.read_built(spark, odd_dir + "/", built)
+    got = investigations.high_risk_ledger(spark, odd_dir)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want))
+    assert all(built in f for f in got.inputFiles())
 
 
 def test_quarantine_split_counts_each_reason(spark, odd_dir):
@@ -81,10 +109,7 @@ def test_period_query_prunes_month_partitions(spark, small_dir):
 
     from moneytrail.operators import investigate
 
-    report = Inputs.shared(spark, small_dir).report
-    out = _fresh("report-months-") + "/all_transactions"
-    sinks.write_report(report, out)
-    stored = spark.read.parquet(out)
+    stored = Inputs.shared(spark, small_dir).report
     top = investigate.high_risk_ledger(stored)
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
@@ -93,4 +118,4 @@ def test_period_query_prunes_month_partitions(spark, small_dir):
     pruning = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
     assert pruning and "txn_month" in pruning[0]
     assert "PushedFilters" in plan
-    assert top.count() == investigate.high_risk_ledger(report).count()
+    assert top.count() == investigate.high_risk_ledger(stored.drop("txn_month")).count()
