@@ -112,7 +112,8 @@ def region_members(sets: DataFrame, percent: int) -> DataFrame:
 def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a, b``) whose sets share at least ``percent`` of their union."""
     needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
-    held = written(with_keys(sets, needed).groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets")
+    # Both joins below read the one shuffle of this aggregation.
+    held = with_keys(sets, needed).groupBy("node").agg(F.first("shingles").alias("shingles"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
