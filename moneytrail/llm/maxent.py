@@ -42,10 +42,19 @@ class SparseSoftmax:
     def __init__(self, rows: int, outputs: int):
         self.weights = np.zeros((rows, outputs), np.float32)
 
-    def log_chances(self, features: list[np.ndarray]) -> np.ndarray:
-        scores = sum(self.weights[f] for f in features)
+    def scores(self, features: list[np.ndarray]) -> np.ndarray:
+        """Each choice's score, below the highest one's."""
+        scores = self.weights.take(features[0], 0)
+        for f in features[1:]:
+            scores += self.weights.take(f, 0)
         scores -= scores.max(1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+        return scores
+
+    def log_chances(self, features: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
+        """Natural log probability of the ``chosen`` output of each row."""
+        scores = self.scores(features)
+        own = scores[np.arange(len(chosen)), chosen]
+        return own - np.log(np.exp(scores, out=scores) @ np.ones(scores.shape[1], np.float32))
 
     def start_learning(self) -> None:
         self.squares = np.full(self.weights.shape, 1e-3, np.float32)
@@ -55,16 +64,28 @@ class SparseSoftmax:
         """One gradient step over a batch, each weight at its own rate."""
         if not len(wanted):
             return
-        slope = np.exp(self.log_chances(features))
+        slope = self.scores(features)
+        np.exp(slope, out=slope)
+        slope /= (slope @ np.ones(slope.shape[1], np.float32))[:, None]
         slope[np.arange(len(wanted)), wanted] -= 1
         rows = np.concatenate(features).astype(np.uint16)
         order = np.argsort(rows, kind="stable")
         rows = rows[order]
         first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-        own, total = rows[first], np.add.reduceat(slope[order % len(wanted)], first, axis=0)
-        self.squares[own] += total**2
-        self.weights[own] -= RATE * total / np.sqrt(self.squares[own])
-        self.used[own] += np.diff(np.append(first, len(rows)))
+        times = np.diff(np.append(first, len(rows)))
+        own, at = rows[first], order % len(wanted)
+        total = slope.take(at[first], 0)
+        more = np.flatnonzero(times > 1)  # most features occur once in a batch
+        inside = np.repeat(times > 1, times)
+        if len(more):
+            total[more] = np.add.reduceat(slope.take(at[inside], 0), np.cumsum(times[more]) - times[more], axis=0)
+        squares = self.squares.take(own, 0)
+        squares += total * total
+        self.squares[own] = squares
+        total *= RATE
+        total /= np.sqrt(squares, out=squares)
+        self.weights[own] -= total
+        self.used[own] += times
 
 
 class FactoredModel:
@@ -116,10 +137,9 @@ class FactoredModel:
         """Natural log probability of each token, for rare words that of their class; and which are frequent."""
         features, last, second = self.features(tokens, new)
         own, place = np.divmod(self.ranks(tokens), CLASS_WORDS)
-        out = self.classes.log_chances(features)[np.arange(len(tokens)), own].astype(float)
+        out = self.classes.log_chances(features, own).astype(float)
         known = np.flatnonzero(own < CLASSES)
-        within = self.words.log_chances(self.word_features(own[known], last[known], second[known]))
-        out[known] += within[np.arange(len(known)), place[known]]
+        out[known] += self.words.log_chances(self.word_features(own[known], last[known], second[known]), place[known])
         return out, own < CLASSES
 
 
