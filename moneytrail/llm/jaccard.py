@@ -14,7 +14,7 @@ near copies takes as many comparisons as it has documents, not pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ MOST_FREQUENT = 1 << 19
 OFTEN = 4
 #: Bytes kept of each shingle's number; two sets of thousands are mistaken with a chance under one in 10^7.
 WIDTH = 6
+STORED = "doc_id long, n long, node long, shingles binary, sketch binary"
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -44,6 +45,28 @@ def unpacked(data: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """A set's size, and for each place its shingles fall on whether an odd number does; one to two bits a shingle."""
+    places = 64 << (len(shingles) // 64).bit_length()
+    odd = np.bincount((shingles % np.uint64(places)).astype(np.int64), minlength=places) & 1
+    return np.array([len(shingles)], "<i8").tobytes() + np.packbits(odd.astype(bool), bitorder="little").tobytes()
+
+
+def may_be_alike(x: bytes, y: bytes, percent: int) -> bool:
+    """False only for sets that differ too much: each place where sketches differ stands for a shingle that one set lacks."""
+    n = int.from_bytes(x[:8], "little") + int.from_bytes(y[:8], "little")
+    a, b = sorted((np.frombuffer(x, np.uint64, offset=8), np.frombuffer(y, np.uint64, offset=8)), key=len)
+    while len(b) > len(a):
+        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+    return int(np.bitwise_count(a ^ b).sum()) * (100 + percent) <= n * (100 - percent)
+
+
+def are_alike(x: bytes, y: bytes, percent: int) -> bool:
+    both = np.sort(np.concatenate([unpacked(x), unpacked(y)]))
+    same = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * same >= percent * (len(both) - same)
+
+
 def frequent_shingles(documents: DataFrame, size: int) -> np.ndarray:
     """Up to ``MOST_FREQUENT`` shingles that many documents share, rarest first."""
 
@@ -62,8 +85,8 @@ def frequent_shingles(documents: DataFrame, size: int) -> np.ndarray:
 def write_sets(documents: DataFrame, path: str, size: int) -> None:
     """Store each document's ``n`` shingles and ``node``, a hash of their set.
 
-    ``shingles`` holds the set itself, in the common order, for the first document with that set in
-    each task.
+    ``shingles`` holds the set itself, in the common order, and ``sketch`` its sketch, for the first
+    document with that set in each task.
     """
     frequent = frequent_shingles(documents, size)
     order = np.argsort(frequent)
@@ -73,7 +96,7 @@ def write_sets(documents: DataFrame, path: str, size: int) -> None:
         known, ranks = shared.value
         seen: set[int] = set()
         for batch in batches:
-            nodes, counts, sets = [], [], []
+            nodes, counts, sets, sketches = [], [], [], []
             for words in word_numbers(batch["text"]):
                 own = np.unique(shingle_numbers(words, size))
                 node = int(mixed(np.array([np.sum(mixed(own), dtype=np.uint64) + np.uint64(len(own))]))[0]) if len(own) else None
@@ -81,16 +104,19 @@ def write_sets(documents: DataFrame, path: str, size: int) -> None:
                 counts.append(len(own))
                 if node is None or node in seen:
                     sets.append(None)
+                    sketches.append(None)
                     continue
                 seen.add(node)
+                sketches.append(sketch(own))
                 if len(known):
                     at = np.minimum(np.searchsorted(known, own), len(known) - 1)
                     own = own[np.argsort(np.where(known[at] == own, ranks[at], -1), kind="stable")]
                 sets.append(packed(own))
             numbers = pa.array(np.array([x or 0 for x in nodes], np.uint64).view(np.int64), mask=np.array([x is None for x in nodes]))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.int64()), numbers, pa.array(sets, pa.binary())], ["doc_id", "n", "node", "shingles"])
+            arrays = [batch["doc_id"], pa.array(counts, pa.int64()), numbers, pa.array(sets, pa.binary()), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n", "node", "shingles", "sketch"])
 
-    documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(collect, "doc_id long, n long, node long, shingles binary").write.parquet(path)
+    documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(collect, STORED).write.parquet(path)
 
 
 def region_members(sets: DataFrame, percent: int) -> DataFrame:
@@ -109,26 +135,30 @@ def region_members(sets: DataFrame, percent: int) -> DataFrame:
     return rows.withColumn("all", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where(F.col("all") > 1)
 
 
-def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a, b``) whose sets share at least ``percent`` of their union."""
+def matching(pairs: DataFrame, sets: DataFrame, column: str, test: Callable[[bytes, bytes, int], bool], percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a, b``) for which ``test`` holds on the two sets' ``column``."""
     needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
     # Both joins below read the one shuffle of this aggregation.
-    held = with_keys(sets, needed).groupBy("node").agg(F.first("shingles").alias("shingles"))
+    held = with_keys(sets.select("node", column), needed).groupBy("node").agg(F.first(column).alias(column))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["own"], batch["other"], strict=True):
-                x, y = unpacked(x.as_py()), unpacked(y.as_py())
-                both = np.sort(np.concatenate([x, y]))
-                same = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * same >= percent * (len(both) - same))
+            keep = [test(x.as_py(), y.as_py(), percent) for x, y in zip(batch["own"], batch["other"], strict=True)]
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    own, other = (held.select(F.col("node").alias(k), F.col("shingles").alias(v)) for k, v in (("a", "own"), ("b", "other")))
+    own, other = (held.select(F.col("node").alias(k), F.col(column).alias(v)) for k, v in (("a", "own"), ("b", "other")))
     return pairs.join(own, "a").join(other, "b").select("a", "b", "own", "other").mapInArrow(compare, "a long, b long")
 
 
+def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a, b``) whose sets share at least ``percent`` of their union.
+
+    Sketches, a thirtieth of the sets' size, rule out most pairs before any set is moved.
+    """
+    near = written(matching(pairs, sets, "sketch", may_be_alike, percent), "pairs")
+    return matching(near, sets, "shingles", are_alike, percent)
+
+
 def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document, by links of at least ``percent`` Jaccard similarity.
 
@@ -139,7 +169,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     spark = documents.sparkSession
     path = unique_folder(spark, "shingle-sets")
     write_sets(documents, path, size)
-    stored = spark.read.schema("doc_id long, n long, node long, shingles binary").parquet(path)
+    stored = spark.read.schema(STORED).parquet(path)
     sets = stored.where("shingles is not null")
     members = written(region_members(sets, percent), "regions")
     links, roots, near = None, None, 0

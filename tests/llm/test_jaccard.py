@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from moneytrail.llm import jaccard
@@ -42,3 +43,17 @@ def test_groups_match_all_pairs(spark, seed):
 def test_odd_and_empty_tables(spark, odd_documents):
     assert jaccard.similar_documents(odd_documents).count() == odd_documents.count()
     assert jaccard.similar_documents(odd_documents.limit(0)).count() == 0
+
+
+def test_sketches_never_rule_out_alike_sets():
+    rng = np.random.default_rng(5)
+    ruled_out = 0
+    for n in (1, 5, 63, 64, 200, 3000):
+        for gone in (0, 0.05, 0.1, 0.2, 0.9):
+            x = np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64))
+            y = np.unique(np.concatenate([x[int(gone * n) :], rng.integers(0, 1 << 63, int(gone * n / 2), dtype=np.uint64)]))
+            alike = jaccard.are_alike(jaccard.packed(x), jaccard.packed(y), 80)
+            possible = jaccard.may_be_alike(jaccard.sketch(x), jaccard.sketch(y), 80)
+            assert possible or not alike
+            ruled_out += not possible
+    assert ruled_out >= 5
