@@ -10,12 +10,17 @@ it got.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moneytrail.llm.draws import draw
 from moneytrail.llm.running import with_running_total
+from moneytrail.llm.tables import written
 from moneytrail.session import checkpoint_root
 
 #: A word is a run of characters other than the six ASCII white-space characters.
@@ -102,8 +107,15 @@ def mixed_rows(mixed: DataFrame) -> DataFrame:
 
 
 def mix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix of all sources with weights 5, 2 and 1 takes."""
-    checkpoint_root(spark)
-    documents = with_word_counts(spark.read.parquet(f"{data_dir}/documents.parquet")).select("doc_id", "source", "size").checkpoint()
-    taken = F.aggregate("draws.words", F.lit(0).cast("long"), lambda a, b: a + b)
-    return mix_sources(documents, [5, 2, 1]).select("doc_id", "size", "source_size", "target", taken.alias("taken"), "draws")
+    """How many words of each document are in a mix of all sources with weights 5, 2 and 1, counted in the mixed texts."""
+    documents = with_word_counts(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    plan = written(mix_sources(documents, [5, 2, 1]).withColumn("row", F.monotonically_increasing_id()), "mix", "zstd")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = pc.count_substring_regex(batch["text"].cast(pa.large_string()), r"[^\x20\x09-\x0D]+")
+            yield pa.RecordBatch.from_arrays([batch["row"], words.cast(pa.int64())], ["of", "words"])
+
+    taken = mixed_rows(plan).mapInArrow(count, "of long, words long").groupBy("of").agg(F.sum("words").alias("taken"))
+    taken_words = F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+    return plan.join(taken, F.col("row") == F.col("of"), "left").select("doc_id", "size", "source_size", "target", taken_words, "draws")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moneytrail.llm.draws import draw
-from moneytrail.session import checkpoint_root
+from moneytrail.llm.tables import written
 
 ROWS_PER_PART = 50_000
 ROWS_PER_CELL = 500_000
@@ -65,15 +65,18 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
 
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
-    """Every document's shard and place under a uniform shuffle, with its size and the checksum of its text.
+    """Every document's shard and place under a uniform shuffle, with the size and checksum of the text that arrived there.
 
     A null text has no bytes: size 1 and checksum 0.
     """
-    checkpoint_root(spark)
+    sharded = written(shuffle_into_shards(spark.read.parquet(f"{data_dir}/documents.parquet"), shards), "shards", "zstd")
     text = F.coalesce(F.col("text"), F.lit(""))
-    digests = spark.read.parquet(f"{data_dir}/documents.parquet").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
-    )
-    return shuffle_into_shards(digests.checkpoint(), shards).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    return sharded.select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )

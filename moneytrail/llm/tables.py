@@ -11,14 +11,14 @@ from moneytrail.session import unique_folder
 MOST_SENT_KEYS = 1_000_000
 
 
-def written(rows: DataFrame, name: str) -> DataFrame:
+def written(rows: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``rows`` as a new Parquet table in the session's shared folder.
 
     Lost executors don't lose it. Unlike a checkpoint, it also forgets what the planner has inferred
     about its columns, which in loops of joins grows with every pass.
     """
     path = unique_folder(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

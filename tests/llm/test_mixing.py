@@ -42,3 +42,12 @@ def test_mixed_texts_of_odd_rows(odd_documents):
     words = sum(len((r.text or "").encode().split()) for r in mixing.mixed_rows(mixed).collect())
     assert words == sum(d.words for r in mixed.collect() for d in r.draws) > 0
     assert mixing.mix_sources(sized.limit(0), [1]).count() == 0
+
+
+def test_summary_counts_the_mixed_texts(spark, odd_dir, monkeypatch):
+    found = mixing.mix_summary(spark, odd_dir).collect()
+    assert len(found) == spark.read.parquet(f"{odd_dir}/documents.parquet").count()
+    assert all(r.taken == sum(d.words for d in r.draws) for r in found) and any(r.taken for r in found)
+    mix = mixing.mixed_rows
+    monkeypatch.setattr(mixing, "mixed_rows", lambda plan: mix(plan).withColumn("text", F.lit("two words")))
+    assert all(r.taken == 2 * len(r.draws) for r in mixing.mix_summary(spark, odd_dir).collect())

@@ -42,3 +42,11 @@ def test_draws_beyond_numpy_keep_their_sums():
     kinds = np.array([10**10, 5, 0, 3 * 10**10])
     got = draw(np.random.default_rng(1), kinds, 2 * 10**10)
     assert got.sum() == 2 * 10**10 and (got <= kinds).all() and abs(got[0] / 5e9 - 1) < 0.01
+
+
+def test_checksums_are_of_sharded_documents(spark, odd_dir, monkeypatch):
+    shuffle = sharding.shuffle_into_shards
+    monkeypatch.setattr(sharding, "shuffle_into_shards", lambda rows, shards: shuffle(rows, shards).withColumn("text", F.lit("as it arrived")))
+    found = sharding.shard_documents(spark, odd_dir)
+    assert {r["size"] for r in found.collect()} == {14}
+    assert found.count() == spark.read.parquet(f"{odd_dir}/documents.parquet").count()
