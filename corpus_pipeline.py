@@ -27,10 +27,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; texts without words stay."""
-    groups = jaccard.similar_documents(docs)
-    copies = written(groups.where("doc_id != component_id").select("doc_id"), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row, that with the smallest id, of each group of near copies; texts without words stay.
+
+    Rows are told apart by a key stored with them, as ids may be missing or shared.
+    """
+    keyed = written(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = jaccard.similar_documents(keyed, key="_row")
+    copies = written(groups.where("not first").select("_row"), "near-copies")
+    return keyed.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ MOST_FREQUENT = 1 << 19
 OFTEN = 4
 #: Bytes kept of each shingle's number; two sets of thousands are mistaken with a chance under one in 10^7.
 WIDTH = 6
-STORED = "doc_id long, n long, node long, shingles binary, sketch binary"
+STORED = "doc_id long, row long, n long, node long, shingles binary, sketch binary"
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -82,7 +82,7 @@ def frequent_shingles(documents: DataFrame, size: int) -> np.ndarray:
     return top["shingle"].to_numpy()[::-1].astype(np.int64).view(np.uint64)
 
 
-def write_sets(documents: DataFrame, path: str, size: int) -> None:
+def write_sets(documents: DataFrame, path: str, size: int, key: str | None = None) -> None:
     """Store each document's ``n`` shingles and ``node``, a hash of their set.
 
     ``shingles`` holds the set itself, in the common order, and ``sketch`` its sketch, for the first
@@ -113,10 +113,11 @@ def write_sets(documents: DataFrame, path: str, size: int) -> None:
                     own = own[np.argsort(np.where(known[at] == own, ranks[at], -1), kind="stable")]
                 sets.append(packed(own))
             numbers = pa.array(np.array([x or 0 for x in nodes], np.uint64).view(np.int64), mask=np.array([x is None for x in nodes]))
-            arrays = [batch["doc_id"], pa.array(counts, pa.int64()), numbers, pa.array(sets, pa.binary()), pa.array(sketches, pa.binary())]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n", "node", "shingles", "sketch"])
+            arrays = [batch["doc_id"], batch["row"], pa.array(counts, pa.int64()), numbers, pa.array(sets, pa.binary()), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "row", "n", "node", "shingles", "sketch"])
 
-    documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(collect, STORED).write.parquet(path)
+    row = F.col(key) if key else F.lit(None)
+    documents.select(F.col("doc_id").cast("long"), row.cast("long").alias("row"), "text").mapInArrow(collect, STORED).write.parquet(path)
 
 
 def region_members(sets: DataFrame, percent: int) -> DataFrame:
@@ -159,16 +160,19 @@ def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return matching(near, sets, "shingles", are_alike, percent)
 
 
-def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80, key: str | None = None) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document, by links of at least ``percent`` Jaccard similarity.
 
     Shingles are runs of ``size`` words; a shorter text is one shingle. ``component_id`` is the smallest
     ``doc_id`` reachable by links. Texts without words link with nothing. Null ids take part and are
     never a component's id, unless it has no other. Repeated rows link like other copies.
+
+    With ``key``, a column of longs that tells rows apart, the result has it too, and ``first``: whether the
+    row has the smallest id and key of its group, null ids last.
     """
     spark = documents.sparkSession
     path = unique_folder(spark, "shingle-sets")
-    write_sets(documents, path, size)
+    write_sets(documents, path, size, key)
     stored = spark.read.schema(STORED).parquet(path)
     sets = stored.where("shingles is not null")
     members = written(region_members(sets, percent), "regions")
@@ -192,10 +196,13 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
         near = far
         if members.isEmpty():
             break
-    placed = stored.select("doc_id", "n", F.col("node").alias("of")).join(roots, F.col("of") == F.col("node"), "left")
-    placed = placed.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "of").alias("group"))
-    smallest = placed.where("group is not null").groupBy(F.col("group").alias("in")).agg(F.min("doc_id").alias("least"))
-    return placed.join(smallest, F.col("group") == F.col("in"), "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+    placed = stored.select("doc_id", "row", "n", F.col("node").alias("of")).join(roots, F.col("of") == F.col("node"), "left")
+    placed = placed.select("doc_id", "row", F.col("n").alias("n_shingles"), F.coalesce("root", "of").alias("group"))
+    smallest = placed.where("group is not null").groupBy(F.col("group").alias("in")).agg(
+        F.min("doc_id").alias("least"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).getField("row").alias("kept")
+    )
+    first = [F.col("row").alias(key), F.coalesce(F.col("row") == F.col("kept"), F.lit(True)).alias("first")] if key else []
+    return placed.join(smallest, F.col("group") == F.col("in"), "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"), *first)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

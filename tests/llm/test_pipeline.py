@@ -16,3 +16,11 @@ def test_stages_keep_clean_documents(spark, odd_dir):
     assert sizes[0] > sizes[1] > 0.8 * sizes[0] and sizes[1] > sizes[2] > 0.7 * sizes[1] and sizes[3] > 0.95 * sizes[2]
     per_sequence = docs.groupBy("sequence_id").sum("length").collect()
     assert max(r[1] for r in per_sequence) <= 2048
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    long, other, third = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, long), (1, long), (2, long + " more"), (None, long), (None, other), (None, other), (7, third), (8, long), (8, "a text of its own"), (9, None), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, [(1, long), (None, other), (7, third), (8, "a text of its own"), (9, None), (9, None)]))
