@@ -1,8 +1,9 @@
 """Language-model scores by a hashed maximum-entropy model with a class-factored softmax.
 
-A word's probability is that of its class times its own within the class, each given hashed features
-of the words before it: the last word, the last two, and the one before the last. Frequent words form
-classes of equal numbers; all others share one class, in which counts decide. Every task fits the
+A word's probability is that of its class times those of ever smaller classes and of the word itself
+within them, each given hashed features of the words before it: the last word, the last two, and the one
+before the last. All words seen often enough to learn from form classes of equal numbers, whose number
+and depth follow from the vocabulary; the rest share one class, in which counts decide. Every task fits the
 weights to its part of the corpus by gradient steps, and the weights are averaged by how often each
 was used.
 """
@@ -22,18 +23,21 @@ from pyspark.sql import functions as F
 from moneytrail.llm.tables import written
 from moneytrail.llm.words import mixed, word_numbers
 
-CLASSES, CLASS_WORDS = 32, 32
-#: Rows of hashed features in each softmax, and of weights sent at once.
+#: A word seen so often has weights for its context, and so have the most frequent words of a small corpus.
+LEAST_SEEN, LEAST_WORDS = 50, 1 << 10
+#: Parts that a class is divided into, at most.
+MOST_BRANCHES = 64
+#: Rows of hashed features in each softmax, at least, and of weights sent at once.
 FEATURE_ROWS, SENT_ROWS = 1 << 14, 1 << 11
-#: Words with at least 1/KNOWN_WORDS of all tokens are looked up in memory; there can't be more of them.
+#: Words with at least 1/KNOWN_WORDS of all tokens are looked up in memory, as are those with context weights.
 KNOWN_WORDS = 1 << 19
 BATCH_TOKENS = 1 << 12
 RATE = 0.3
 END = np.uint64(1)
 
 
-def feature_row(values: np.ndarray, kind: int) -> np.ndarray:
-    return (mixed(values + np.uint64(kind)) % np.uint64(FEATURE_ROWS)).astype(np.int32)
+def feature_row(values: np.ndarray, kind: int, rows: int) -> np.ndarray:
+    return (mixed(values + np.uint64(kind)) % np.uint64(rows)).astype(np.int32)
 
 
 class SparseSoftmax:
@@ -68,7 +72,7 @@ class SparseSoftmax:
         np.exp(slope, out=slope)
         slope /= (slope @ np.ones(slope.shape[1], np.float32))[:, None]
         slope[np.arange(len(wanted)), wanted] -= 1
-        rows = np.concatenate(features).astype(np.uint16)
+        rows = np.concatenate(features).astype(np.uint16 if len(self.weights) <= 1 << 16 else np.int32)
         order = np.argsort(rows, kind="stable")
         rows = rows[order]
         first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
@@ -89,7 +93,7 @@ class SparseSoftmax:
 
 
 class FactoredModel:
-    """The two softmax layers over a list of frequent words, most frequent first.
+    """Softmax layers over a list of frequent words, most frequent first; each layer divides the classes of the one before.
 
     Starts from the words' own shares, given their counts and that of all other tokens.
     """
@@ -97,50 +101,56 @@ class FactoredModel:
     def __init__(self, frequent: np.ndarray, counts: np.ndarray, others: int):
         self.order = np.argsort(frequent)
         self.frequent = frequent[self.order]
-        self.classes = SparseSoftmax(FEATURE_ROWS + 1, CLASSES + 1)
-        self.words = SparseSoftmax(FEATURE_ROWS + CLASSES, CLASS_WORDS)
-        self.layers = (self.classes, self.words)
-        own = np.zeros(CLASSES * CLASS_WORDS)
+        n, depth = max(1, len(frequent)), 2
+        while MOST_BRANCHES**depth < n:
+            depth += 1
+        self.branches = next(x for x in range(1, MOST_BRANCHES + 1) if x**depth >= n)
+        self.rows = max(FEATURE_ROWS, 1 << (n - 1).bit_length())
+        self.places = self.branches**depth
+        own = np.zeros(self.places)
         own[: len(counts)] = counts
-        own = own.reshape(CLASSES, CLASS_WORDS) + 1e-3
-        self.words.weights[FEATURE_ROWS:] = np.log(own / own.sum(1, keepdims=True))
-        mass = np.append(own.sum(1), others + 1)
-        self.classes.weights[FEATURE_ROWS] = np.log(mass / mass.sum())
+        own += 1e-3
+        self.layers = []
+        for i in range(depth):
+            mass = own.reshape(self.branches**i, self.branches, -1).sum(2)
+            if not i:
+                mass = np.append(mass, [[others + 1]], axis=1)
+            layer = SparseSoftmax(self.rows + len(mass), mass.shape[1])
+            layer.weights[self.rows :] = np.log(mass / mass.sum(1, keepdims=True))
+            self.layers.append(layer)
 
     def ranks(self, tokens: np.ndarray) -> np.ndarray:
         """Each token's place among the frequent words, or one past the last."""
-        beyond = CLASSES * CLASS_WORDS
         if not len(self.frequent):
-            return np.full(len(tokens), beyond)
+            return np.full(len(tokens), self.places)
         at = np.minimum(np.searchsorted(self.frequent, tokens), len(self.frequent) - 1)
-        return np.where(self.frequent[at] == tokens, self.order[at], beyond)
+        return np.where(self.frequent[at] == tokens, self.order[at], self.places)
 
-    def features(self, tokens: np.ndarray, new: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """Class features of all tokens, and the last and last but one word, none across texts; ``new`` marks first tokens."""
+    def choices(self, tokens: np.ndarray, new: np.ndarray) -> Iterator[tuple[SparseSoftmax, np.ndarray, list[np.ndarray], np.ndarray]]:
+        """For each layer, the tokens that it divides, their features and the part each is in; ``new`` marks first tokens of texts."""
         last = np.where(new, 0, np.concatenate([[0], tokens[:-1]]).astype(np.uint64))
         second = np.where(new, 0, np.concatenate([[0], last[:-1]]).astype(np.uint64))
-        hashed = [feature_row(last, 1), feature_row(last * np.uint64(3) + second, 2), feature_row(second, 3)]
-        return [np.full(len(tokens), FEATURE_ROWS, np.int32), *hashed], last, second
-
-    def word_features(self, own: np.ndarray, last: np.ndarray, second: np.ndarray) -> list[np.ndarray]:
-        of = own.astype(np.uint64) << np.uint64(8)
-        return [(FEATURE_ROWS + own).astype(np.int32), feature_row(last + of, 4), feature_row(second + of, 5)]
+        ranks, size = self.ranks(tokens), self.places // self.branches
+        hashed = [feature_row(last, 1, self.rows), feature_row(last * np.uint64(3) + second, 2, self.rows), feature_row(second, 3, self.rows)]
+        yield self.layers[0], np.arange(len(tokens)), [np.full(len(tokens), self.rows, np.int32), *hashed], ranks // size
+        known = np.flatnonzero(ranks < self.places)
+        ranks, last, second = ranks[known], last[known], second[known]
+        for i, layer in enumerate(self.layers[1:]):
+            size //= self.branches
+            own, part = np.divmod(ranks // size, self.branches)
+            of = own.astype(np.uint64) << np.uint64(8)
+            yield layer, known, [(self.rows + own).astype(np.int32), feature_row(last + of, 4 + 2 * i, self.rows), feature_row(second + of, 5 + 2 * i, self.rows)], part
 
     def learn(self, tokens: np.ndarray, new: np.ndarray) -> None:
-        features, last, second = self.features(tokens, new)
-        own, place = np.divmod(self.ranks(tokens), CLASS_WORDS)
-        self.classes.learn(features, own)
-        known = own < CLASSES
-        self.words.learn(self.word_features(own[known], last[known], second[known]), place[known])
+        for layer, _, features, part in self.choices(tokens, new):
+            layer.learn(features, part)
 
     def log_chances(self, tokens: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Natural log probability of each token, for rare words that of their class; and which are frequent."""
-        features, last, second = self.features(tokens, new)
-        own, place = np.divmod(self.ranks(tokens), CLASS_WORDS)
-        out = self.classes.log_chances(features, own).astype(float)
-        known = np.flatnonzero(own < CLASSES)
-        out[known] += self.words.log_chances(self.word_features(own[known], last[known], second[known]), place[known])
-        return out, own < CLASSES
+        out = np.zeros(len(tokens))
+        for layer, at, features, part in self.choices(tokens, new):
+            out[at] += layer.log_chances(features, part)
+        return out, self.ranks(tokens) < self.places
 
 
 def token_batches(texts: pa.Array, most: int = BATCH_TOKENS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -223,9 +233,10 @@ def score_texts(documents: DataFrame, learn_from: str = "not held_out") -> DataF
     texts = documents.where(learn_from)
     counts = count_words(texts)
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("words")).first()
-    known = counts.where(F.col("n") >= sums.n / KNOWN_WORDS).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    least = min(LEAST_SEEN, sums.n / KNOWN_WORDS)
+    known = counts.where(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
     words, times = known["word"].to_numpy(np.int64).view(np.uint64), known["n"].to_numpy(np.int64)
-    head = CLASSES * CLASS_WORDS
+    head = max(LEAST_WORDS, int(np.count_nonzero(times >= LEAST_SEEN)))
     order = np.argsort(words)
     shared = documents.sparkSession.sparkContext.broadcast((train(texts, words[:head], times[:head], sums.n - int(times[:head].sum())), words[order], np.log10(times + 1.0)[order]))
 
@@ -252,7 +263,7 @@ def score_texts(documents: DataFrame, learn_from: str = "not held_out") -> DataF
 
     kind = "doc_id long, held_out boolean, n_known long, log double, own double, others long, n_tokens long, rare array<long>"
     rows = written(documents.select(F.col("doc_id").cast("long"), "held_out", "text").mapInArrow(score, kind).withColumn("row", F.monotonically_increasing_id()), "word-scores")
-    seldom = counts.where(F.col("n") < sums.n / KNOWN_WORDS)
+    seldom = counts.where(F.col("n") < least)
     more = rows.select("row", F.explode("rare").alias("word")).join(seldom, "word").groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count(F.lit(1)).alias("found"))
     all_words = math.log10(sums.n + sums.words + 1)
     other_words = math.log10(sums.n - int(times[:head].sum()) + sums.words - len(times[:head]) + 1)

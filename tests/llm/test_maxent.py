@@ -26,6 +26,18 @@ def test_probabilities_sum_to_one():
     assert np.exp(chances[1::2]).sum() + np.exp(other[1]) == pytest.approx(1, abs=0.01)
 
 
+def test_every_frequent_word_has_context():
+    words = np.arange(2, 6002, dtype=np.uint64)
+    model = maxent.FactoredModel(words, np.full(6000, 50), 10)
+    for layer in model.layers:
+        layer.start_learning()
+    rng, new = np.random.default_rng(1), np.tile([True, False], 3000)
+    for _ in range(50):
+        model.learn(rng.permutation(words.reshape(-1, 2)).ravel(), new)
+    chances, frequent = model.log_chances(words, new)
+    assert frequent.all() and np.mean(chances[1::2] > math.log(20 / 6000)) > 0.95
+
+
 def test_scores_against_counts(spark, monkeypatch):
     monkeypatch.setattr(maxent, "KNOWN_WORDS", 100)
     rng = random.Random(2)
