@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from moneytrail.llm.words import word_numbers
 from moneytrail.session import checkpoint_root
 
-#: The classifier learns from at most so many labelled texts, picked by hash.
+#: The classifier learns from at most so many labelled texts, picked by hash; all of them also set the scores' curve.
 MOST_EXAMPLES = 30_000
 #: Terms kept, those that tell most about the label first, and how much they must tell (the G statistic).
 MOST_TERMS, LEAST_G = 4096, 20.0
@@ -100,10 +100,10 @@ class ExampleIndex:
         """The neighbours' share of toxic labels by cosine, with one neighbour's weight on the overall share."""
         return float((cosines @ self.labels[found] + self.base) / (cosines.sum() + 1))
 
-    def calibrate(self, vectors: list[tuple[np.ndarray, np.ndarray]], most: int = 3000) -> None:
+    def calibrate(self, vectors: list[tuple[int, tuple[np.ndarray, np.ndarray]]]) -> None:
         """Fit a logistic curve from votes to labels, each example voted on by the others."""
         place = {id_: i for i, id_ in enumerate(self.ids)}
-        some = [(place[i], v) for i, v in vectors if i in place][:most]
+        some = [(place[i], v) for i, v in vectors if i in place]
         if not some:
             return
         votes = np.array([self.vote(*self.nearest(*v, leave_out=i)) for i, v in some])

@@ -25,6 +25,21 @@ def test_nearest_examples_match_brute_force(monkeypatch):
         assert np.allclose(index.nearest(at, weights)[1], np.sort(dense @ query)[::-1][:5])
 
 
+def test_all_examples_set_the_curve():
+    rng = np.random.default_rng(2)
+    labels = np.repeat([0, 1], [3100, 400])
+    vectors = []
+    for toxic in labels:
+        at = np.unique(rng.integers(8 * toxic, 12 + 8 * toxic, 3))
+        vectors.append((at, toxicity.unit_vector(at, np.ones(len(at)), np.ones(20))))
+    index = toxicity.ExampleIndex(np.arange(20), np.ones(20), list(range(3500)), labels, vectors)
+    curves = []
+    for step in (1, -1):
+        index.calibrate(list(enumerate(vectors))[::step])
+        curves.append((index.slope, index.shift))
+    assert np.allclose(*curves)
+
+
 def test_held_out_texts(spark, odd_documents):
     rng = random.Random(1)
     bad, words = ["vile", "awful", "nasty"], [f"w{i}" for i in range(500)]  # made up for the test
