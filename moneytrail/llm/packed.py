@@ -61,11 +61,14 @@ class SlotSet:
 
         def bits(group: pa.Table) -> pa.Table:
             part = group["part"][0].as_py()
-            first, stop = (part << SLOT_BITS) // parts & ~7, ((part + 1) << SLOT_BITS) // parts + 8 & ~7
-            found = np.zeros(min(stop, 1 << SLOT_BITS) - first, bool)
-            found[slots(unpacked(group[column], np.uint64)) - first] = True
-            return pa.table({"first": pa.array([first], pa.int64()), "bits": pa.array([np.packbits(found, bitorder="little").tobytes()], pa.binary())})
-
-        for first, found in rows.select("part", F.col(column)).groupBy("part").applyInArrow(bits, "first long, bits binary").toLocalIterator():
-            self.bits[first >> 3 : (first >> 3) + len(found)] |= np.frombuffer(found, np.uint8)
+            first, stop = (part << SLOT_BITS) // parts >> 3, ((part + 1) << SLOT_BITS) // parts + 8 >> 3
+            at = np.sort(slots(unpacked(group[column], np.uint64)))
+            found = np.zeros(min(stop, 1 << SLOT_BITS - 3) - first, np.uint8)
+            byte = np.flatnonzero(np.insert(at[1:] >> 3 != at[:-1] >> 3, 0, True)[: len(at)])
+            if len(at):
+                found[(at[byte] >> 3) - first] = np.bitwise_or.reduceat(np.uint8(1) << (at & 7).astype(np.uint8), byte)
+            return pa.table({"first": pa.array([first], pa.int64()), "bits": pa.array([found.tobytes()], pa.binary())})
+
+        for first, found in rows.select("part", F.col(column)).groupBy("part").applyInArrow(bits, "first long, bits binary").collect():
+            self.bits[first : first + len(found)] |= np.frombuffer(found, np.uint8)
         return self
