@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from moneytrail.llm.words import mixed
 #: Texts aligned at once: by number, and by bytes.
 TEXTS_AT_ONCE, BYTES_AT_ONCE = 2048, 1 << 22
 #: Windows and words that a process remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Pairs of ids whose counts are sent to every executor, 17 bytes each; more are joined by shuffle.
 MOST_SENT_PAIRS = 4_000_000
 #: Pairs that a task adds up before it sends them.
@@ -77,21 +78,37 @@ class Aligner:
     def __init__(self, a: list[bytes], b: list[bytes]):
         self.a, self.b = a, b
         self.sizes = [np.array([len(x) for x in tokens], np.int64) for tokens in (a, b)]
+        self.signs = [f"{i}{x}" for i in range(max(len(a), len(b))) for x in (",", "|", ";", "")]
         self.spaced = [np.array([x.startswith(b" ") for x in tokens]) for tokens in (a, b)]
         self.windows: dict[tuple[bytes, bytes], tuple[bytes, str, int, np.ndarray]] = {}
 
-    def align(self, a: np.ndarray, b: np.ndarray) -> tuple[bytes, str, int, np.ndarray]:
-        """A window's bytes (none if the tokens' bytes differ), its groups as text, their number, and its linked pairs of ids."""
-        text = b"".join(self.a[i] for i in a.tolist())
-        if text != b"".join(self.b[i] for i in b.tolist()):
-            return b"", "", 0, np.empty(0, np.int64)
-        ends = [np.cumsum(size[ids]) for size, ids in zip(self.sizes, (a, b), strict=True)]
-        shared, ia, ib = np.intersect1d(*ends, return_indices=True)
-        cuts = [np.split(ids, i[:-1] + 1) for ids, i in ((a, ia), (b, ib))]
-        groups = ";".join(f"{','.join(map(str, x.tolist()))}|{','.join(map(str, y.tolist()))}" for x, y in zip(*cuts, strict=True))
+    def align(self, a: list[np.ndarray], b: list[np.ndarray]) -> Iterator[tuple[bytes, str, int, np.ndarray]]:
+        """Each window's bytes (none if the tokens' bytes differ), its groups as text, their number, and its linked pairs of ids.
+
+        Windows are laid end to end and aligned together.
+        """
+        stops = [np.cumsum([len(x) for x in side]) for side in (a, b)]
+        sides = [np.concatenate(a), np.concatenate(b)]
+        ends = [np.cumsum(size[ids]) for size, ids in zip(self.sizes, sides, strict=True)]
+        texts = [b"".join(map(tokens.__getitem__, ids.tolist())) for tokens, ids in zip((self.a, self.b), sides, strict=True)]
+        shared, ia, ib = np.intersect1d(*ends, assume_unique=True, return_indices=True)
+        # Every id is written with the sign that follows it: those of A up to the bar, then those of B.
+        after = [np.zeros(len(x), np.int64) for x in sides]
+        after[0][ia], after[1][ib] = 1, 2
+        after[1][stops[1] - 1] = 3
+        before = [np.searchsorted(shared, x) for x in ends]
+        places = np.arange(len(sides[0])) + np.append(0, ib + 1)[before[0]], np.arange(len(sides[1])) + (ia + 1)[before[1]]
+        written = np.empty(len(sides[0]) + len(sides[1]), np.int64)
+        for ids, sign, place in zip(sides, after, places, strict=True):
+            written[place] = ids * 4 + sign
+        written = list(map(self.signs.__getitem__, written.tolist()))
         every = np.union1d(*ends)
-        pairs = a[np.searchsorted(ends[0], every)].astype(np.int64) * len(self.b) + b[np.searchsorted(ends[1], every)]
-        return text, groups, len(shared), pairs
+        pairs = sides[0][np.searchsorted(ends[0], every)].astype(np.int64) * len(self.b) + sides[1][np.searchsorted(ends[1], every)]
+        cuts = ends[0][stops[0] - 1]
+        bounds = [np.append(0, x).tolist() for x in (cuts, stops[0] + stops[1], np.searchsorted(shared, cuts) + 1, np.searchsorted(every, cuts) + 1)]
+        for (t0, t1), (w0, w1), (g0, g1), (p0, p1) in zip(*map(pairwise, bounds), strict=True):
+            text = texts[0][t0:t1]
+            yield (text, "".join(written[w0:w1]), g1 - g0, pairs[p0:p1]) if text == texts[1][t0:t1] else (b"", "", 0, pairs[:0])
 
     def aligned(self, texts: list[bytes], a: list[np.ndarray], b: list[np.ndarray]) -> Iterator[tuple[int, str, int, np.ndarray, np.ndarray]]:
         """For each text the number of groups, their checksum, the number of links, and its distinct pairs with how often each is linked.
@@ -112,12 +129,13 @@ class Aligner:
         _, some, of = np.unique(prints, return_index=True, return_inverse=True)
         if len(self.windows) > REMEMBERED:
             self.windows = {}
-        found = []
-        for a0, a1, b0, b1 in zip(*(x[some].tolist() for x in (starts[0], stops[0], starts[1], stops[1])), strict=True):
-            key = sides[0][a0:a1].tobytes(), sides[1][b0:b1].tobytes()
-            if key not in self.windows:
-                self.windows[key] = self.align(sides[0][a0:a1], sides[1][b0:b1])
-            found.append(self.windows[key])
+        spans = list(zip(*(x[some].tolist() for x in (starts[0], stops[0], starts[1], stops[1])), strict=True))
+        keys = [(sides[0][a0:a1].tobytes(), sides[1][b0:b1].tobytes()) for a0, a1, b0, b1 in spans]
+        new = [i for i, key in enumerate(keys) if key not in self.windows]
+        if new:
+            windows = ([sides[k][spans[i][2 * k] : spans[i][2 * k + 1]] for i in new] for k in (0, 1))
+            self.windows.update(zip((keys[i] for i in new), self.align(*windows), strict=True))
+        found = [self.windows[key] for key in keys]
         n_groups, n_links = (np.array(x, np.int64)[of] for x in ([x[2] for x in found], [len(x[3]) for x in found]))
         links, first = np.concatenate([x[3] for x in found]), np.cumsum([0, *[len(x[3]) for x in found[:-1]]])
         step = np.arange(int(n_links.sum())) - np.repeat(np.cumsum(n_links) - n_links, n_links)
