@@ -170,11 +170,12 @@ def store_account_history(history: DataFrame, path: str, buckets: int = 64) -> N
 
     A look-up of one account reads one bucket folder, and within it Parquet
     min/max statistics on (bank, account) skip the row groups of other accounts.
+    Files cover ranges of legs, so a busy account is written by several tasks.
     """
     (
         history.withColumn(HISTORY_BUCKET, history_bucket(F.col("bank"), F.col("account"), buckets))
-        .repartition(HISTORY_BUCKET)
-        .sortWithinPartitions("bank", "account", "seq")
+        .repartitionByRange(HISTORY_BUCKET, "bank", "account", "seq")
+        .sortWithinPartitions(HISTORY_BUCKET, "bank", "account", "seq")
         .write.mode("overwrite")
         .partitionBy(HISTORY_BUCKET)
         .parquet(path)

@@ -27,8 +27,11 @@ def network_flow_banks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every debit and credit leg of every account, numbered in time order."""
-    return investigate.account_history(Inputs.shared(spark, data_dir).report)
+    """Every account's debit and credit legs in time order, stored by account for look-ups."""
+    i = Inputs.shared(spark, data_dir)
+    path = f"{i.folder}/account_history"
+    investigate.store_account_history(investigate.account_history(i.report), path)
+    return spark.read.parquet(path).drop(investigate.HISTORY_BUCKET)
 
 
 def typology_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
