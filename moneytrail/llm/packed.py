@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: Slots of a set of hashes, one bit each: 32 MB whatever the input.
 SLOT_BITS = 28
+#: Bits of a hash that are kept where only rare mistakes matter.
+KEPT_BITS = 44
 
 
 def planes(x: np.ndarray) -> bytes:
@@ -46,6 +48,18 @@ def dealt(kind: int, parts: int, hashes: np.ndarray, columns: dict[str, np.ndarr
     return pa.RecordBatch.from_pydict(rows)
 
 
+def gap_rows(parts: int, kind: int, seeds: np.ndarray) -> pa.RecordBatch:
+    """Hashes in order, cut to ``KEPT_BITS``, each as its distance from the one before it in its part."""
+    batch = dealt(kind, parts, seeds, {"gaps": seeds})
+    gaps = [np.diff(unpacked([x], np.uint64) >> np.uint64(64 - KEPT_BITS), prepend=np.uint64(0)) for x in batch["gaps"]]
+    return batch.set_column(2, "gaps", pa.array([planes(x) for x in gaps], pa.binary()))
+
+
+def from_gaps(rows: pa.Table) -> np.ndarray:
+    found = [np.cumsum(unpacked([x], np.uint64)) for x in rows["gaps"]]
+    return np.concatenate(found) if found else np.empty(0, np.uint64)
+
+
 class SlotSet:
     """A set of hashes by their leading bits: it never misses a member, and may take others for members."""
 
