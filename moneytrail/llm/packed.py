@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Slots of a set of hashes, one bit each: 32 MB whatever the input.
-SLOT_BITS = 28
+#: Slots of a set of hashes, one bit each: 16 MB whatever the input.
+SLOT_BITS = 27
 #: Bits of a hash that are kept where only rare mistakes matter.
 KEPT_BITS = 44
 
