@@ -7,7 +7,8 @@ document joins the regions of its first few shingles only, and linked documents
 Within a region documents are ordered by their distance from the empty set, their size, and the
 triangle inequality leaves a window of sizes in which partners can lie.
 
-The order puts frequent shingles last, so regions stay small. A region is joined in passes over ever
+The order puts frequent shingles last, so regions stay small, and the places of a common shingle in two
+sets bound what these share. A region is joined in passes over ever
 wider neighbourhoods, and is done as soon as all its documents are connected: a group of thousands of
 near copies takes as many comparisons as it has documents, not pairs.
 """
@@ -18,18 +19,20 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moneytrail.llm.links import connected
+from moneytrail.llm.packed import planes
+from moneytrail.llm.packed import unpacked as unpacked_planes
 from moneytrail.llm.tables import with_keys, written
 from moneytrail.llm.words import mixed, shingle_numbers, word_numbers
 from moneytrail.session import unique_folder
 
-#: Shingles known to be frequent. Which ones are known only changes how fast the join is.
-MOST_FREQUENT = 1 << 19
-#: A shingle found so often by one task may be frequent.
-OFTEN = 4
+#: Shingles are counted in 2^SLOT_BITS slots, a byte each, to put them in order. The order only changes how fast the join is.
+SLOT_BITS = 23
+#: Slots sent at once.
+BLOCK = 1 << 16
 #: Bytes kept of each shingle's number; two sets of thousands are mistaken with a chance under one in 10^7.
 WIDTH = 6
 STORED = "doc_id long, row long, n long, node long, shingles binary, sketch binary"
@@ -67,19 +70,44 @@ def are_alike(x: bytes, y: bytes, percent: int) -> bool:
     return 100 * same >= percent * (len(both) - same)
 
 
-def frequent_shingles(documents: DataFrame, size: int) -> np.ndarray:
-    """Up to ``MOST_FREQUENT`` shingles that many documents share, rarest first."""
+def shingle_slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def slot_levels(documents: DataFrame, size: int) -> np.ndarray:
+    """How many documents hold the shingles of each slot, in quarters of powers of two.
+
+    Every occurrence counts, so the levels are the same however the documents are partitioned.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << SLOT_BITS, np.uint32)
         for batch in batches:
             sets = [np.unique(shingle_numbers(x, size)) for x in word_numbers(batch["text"])]
-            numbers, times = np.unique(np.concatenate(sets), return_counts=True)
-            keep = times >= OFTEN
-            yield pa.RecordBatch.from_arrays([pa.array(numbers[keep].view(np.int64)), pa.array(times[keep])], ["shingle", "n"])
-
-    counts = documents.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).toPandas()
-    return top["shingle"].to_numpy()[::-1].astype(np.int64).view(np.uint64)
+            slots, times = np.unique(shingle_slots(np.concatenate(sets)), return_counts=True)
+            total[slots] += times.astype(np.uint32)
+        for block, times in enumerate(total.reshape(-1, BLOCK)):
+            used = np.flatnonzero(times)
+            if len(used):
+                yield pa.RecordBatch.from_pylist([{"block": block, "slots": used.astype(np.uint16).tobytes(), "times": planes(times[used])}], sent)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                total = totals.setdefault(row["block"], np.zeros(BLOCK, np.int64))
+                total[np.frombuffer(row["slots"], np.uint16)] += unpacked_planes([pa.scalar(row["times"])], np.uint32)
+        for block, total in totals.items():
+            levels = (4 * np.log2(np.maximum(total, 1))).astype(np.uint8)
+            yield pa.RecordBatch.from_pylist([{"block": block, "levels": levels.tobytes()}], found)
+
+    sent = pa.schema([("block", pa.int32()), ("slots", pa.binary()), ("times", pa.binary())])
+    found = pa.schema([("block", pa.int32()), ("levels", pa.binary())])
+    parts = documents.select("text").mapInArrow(count, "block int, slots binary, times binary").repartition("block")
+    levels = np.zeros(1 << SLOT_BITS, np.uint8)
+    for block, part in parts.mapInArrow(add, "block int, levels binary").collect():  # one byte a slot
+        levels[block * BLOCK : (block + 1) * BLOCK] = np.frombuffer(part, np.uint8)
+    return levels
 
 
 def write_sets(documents: DataFrame, path: str, size: int, key: str | None = None) -> None:
@@ -88,12 +116,10 @@ def write_sets(documents: DataFrame, path: str, size: int, key: str | None = Non
     ``shingles`` holds the set itself, in the common order, and ``sketch`` its sketch, for the first
     document with that set in each task.
     """
-    frequent = frequent_shingles(documents, size)
-    order = np.argsort(frequent)
-    shared = documents.sparkSession.sparkContext.broadcast((frequent[order], order))
+    shared = documents.sparkSession.sparkContext.broadcast(slot_levels(documents, size))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, ranks = shared.value
+        levels = shared.value
         seen: set[int] = set()
         for batch in batches:
             nodes, counts, sets, sketches = [], [], [], []
@@ -108,10 +134,7 @@ def write_sets(documents: DataFrame, path: str, size: int, key: str | None = Non
                     continue
                 seen.add(node)
                 sketches.append(sketch(own))
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-                    own = own[np.argsort(np.where(known[at] == own, ranks[at], -1), kind="stable")]
-                sets.append(packed(own))
+                sets.append(packed(own[np.argsort(levels[shingle_slots(own)], kind="stable")]))
             numbers = pa.array(np.array([x or 0 for x in nodes], np.uint64).view(np.int64), mask=np.array([x is None for x in nodes]))
             arrays = [batch["doc_id"], batch["row"], pa.array(counts, pa.int64()), numbers, pa.array(sets, pa.binary()), pa.array(sketches, pa.binary())]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "row", "n", "node", "shingles", "sketch"])
@@ -121,19 +144,47 @@ def write_sets(documents: DataFrame, path: str, size: int, key: str | None = Non
 
 
 def region_members(sets: DataFrame, percent: int) -> DataFrame:
-    """``shingle, node, n`` for the regions each set joins; regions with one set are left out."""
+    """``shingle, node, n, at`` for the regions each set joins, ``at`` being the shingle's place in the set.
+
+    Left out are sets that have no possible partner in a region.
+    """
 
     def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch["n"].to_numpy()
             first = n - -(-n * percent // 100) + 1
             data = [unpacked(x.as_py()[: WIDTH * k]) for x, k in zip(batch["shingles"], first.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(data).view(np.int64)), pa.array(np.repeat(batch["node"].to_numpy(), first)), pa.array(np.repeat(n, first))], ["shingle", "node", "n"]
-            )
+            at = np.arange(first.sum()) - np.repeat(np.cumsum(first) - first, first)
+            columns = [np.concatenate(data).view(np.int64), np.repeat(batch["node"].to_numpy(), first), np.repeat(n, first), at]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["shingle", "node", "n", "at"])
+
+    rows = sets.select("node", "n", "shingles").mapInArrow(regions, "shingle long, node long, n long, at long").repartition("shingle").distinct()
+    region = Window.partitionBy("shingle")
+    possible = (F.col("n") - F.col("at")) * (100 + percent) >= (F.col("n") + F.col("least")) * percent
+    rows = rows.withColumn("least", F.min("n").over(region)).where(possible).drop("least")
+    return rows.withColumn("all", F.count(F.lit(1)).over(region)).where(F.col("all") > 1)
+
+
+def possible_partners(members: DataFrame, near: int, far: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of a region that lie ``near`` to ``far`` places apart by size, if they can be alike.
+
+    Two sets share nothing before their first common shingle. If the region's is that one, it bounds what
+    they share; if not, they also meet in the region of the first. With ``near`` 0, every set also meets the
+    one whose place in the region is first: copies with changes of their own are most like that one.
+    """
+    kept = ["node", "n", "at", *(["root"] if "root" in members.columns else [])]
+    region = Window.partitionBy("shingle")
+    met = F.collect_list(F.struct(*kept)).over(region.orderBy("n", "node").rowsBetween(-far, -near - 1))
+    if not near:
+        met = F.array_append(met, F.first(F.struct(*kept)).over(region.orderBy("at", "n", "node")))
+
+    def possible(other: Column) -> Column:
+        most = F.least(F.col("n") - F.col("at"), other["n"] - other["at"])
+        apart = other["root"] != F.col("root") if "root" in kept else other["node"] != F.col("node")
+        return apart & (most * (100 + percent) >= (F.col("n") + other["n"]) * percent)
 
-    rows = sets.select("node", "n", "shingles").mapInArrow(regions, "shingle long, node long, n long").repartition("shingle").distinct()
-    return rows.withColumn("all", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where(F.col("all") > 1)
+    pairs = members.withColumn("met", met).select("node", F.explode(F.filter("met", possible)).alias("met"))
+    return pairs.select(F.least("node", "met.node").alias("a"), F.greatest("node", "met.node").alias("b")).distinct()
 
 
 def matching(pairs: DataFrame, sets: DataFrame, column: str, test: Callable[[bytes, bytes, int], bool], percent: int) -> DataFrame:
@@ -179,13 +230,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80, ke
     links, roots, near = None, None, 0
     while True:
         far = 10 * near + 1
-        earlier = Window.partitionBy("shingle").orderBy("n", "node").rowsBetween(-far, -near - 1)
-        met = members.withColumn("met", F.collect_list(F.struct("node", "n", *(["root"] if roots is not None else []))).over(earlier)).withColumn("met", F.explode("met"))
-        met = met.where(F.col("met.n") * 100 >= F.col("n") * percent)
-        if roots is not None:
-            met = met.where(F.col("met.root") != F.col("root"))
-        pairs = met.select(F.least("node", "met.node").alias("a"), F.greatest("node", "met.node").alias("b")).distinct()
-        pairs = written(pairs, "pairs")
+        pairs = written(possible_partners(members, near, far, percent), "pairs")
         found = alike(pairs, sets, percent)
         links = written(found if links is None else links.union(found), "links")
         roots = connected(links)
