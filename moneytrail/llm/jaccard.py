@@ -83,9 +83,8 @@ def slot_levels(documents: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLOT_BITS, np.uint32)
         for batch in batches:
-            sets = [np.unique(shingle_numbers(x, size)) for x in word_numbers(batch["text"])]
-            slots, times = np.unique(shingle_slots(np.concatenate(sets)), return_counts=True)
-            total[slots] += times.astype(np.uint32)
+            for words in word_numbers(batch["text"]):
+                np.add.at(total, shingle_slots(np.unique(shingle_numbers(words, size))), 1)
         for block, times in enumerate(total.reshape(-1, BLOCK)):
             used = np.flatnonzero(times)
             if len(used):
