@@ -14,7 +14,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +26,11 @@ from moneytrail.llm.words import mixed, word_numbers
 LEAST_SEEN, LEAST_WORDS = 50, 1 << 10
 #: Parts that a class is divided into, at most.
 MOST_BRANCHES = 64
-#: Rows of hashed features in each softmax, at least, and of weights sent at once.
-FEATURE_ROWS, SENT_ROWS = 1 << 14, 1 << 11
+#: Rows of hashed features in each softmax: as many as frequent words, within these bounds. The upper one keeps a softmax
+#: under 34 MB however large the vocabulary; more words then share rows.
+FEATURE_ROWS, MOST_FEATURE_ROWS = 1 << 14, 1 << 17
+#: Rows of weights sent at once, and tasks whose weights are merged in one step.
+SENT_ROWS, MERGED_TASKS = 1 << 11, 64
 #: Words with at least 1/KNOWN_WORDS of all tokens are looked up in memory, as are those with context weights.
 KNOWN_WORDS = 1 << 19
 BATCH_TOKENS = 1 << 12
@@ -105,7 +107,7 @@ class FactoredModel:
         while MOST_BRANCHES**depth < n:
             depth += 1
         self.branches = next(x for x in range(1, MOST_BRANCHES + 1) if x**depth >= n)
-        self.rows = max(FEATURE_ROWS, 1 << (n - 1).bit_length())
+        self.rows = min(MOST_FEATURE_ROWS, max(FEATURE_ROWS, 1 << (n - 1).bit_length()))
         self.places = self.branches**depth
         own = np.zeros(self.places)
         own[: len(counts)] = counts
@@ -187,7 +189,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def train(texts: DataFrame, frequent: np.ndarray, counts: np.ndarray, others: int) -> FactoredModel:
-    """Fit the model to all texts: gradient steps in every task, then a weighted mean in two levels."""
+    """Fit the model to all texts: gradient steps in every task, then a weighted mean, in two levels beyond ``MERGED_TASKS`` tasks."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = FactoredModel(frequent, counts, others)
@@ -197,29 +199,40 @@ def train(texts: DataFrame, frequent: np.ndarray, counts: np.ndarray, others: in
             for tokens, first in token_batches(batch["text"]):
                 for part, new in pieces(tokens, first):
                     model.learn(tokens[part], new)
-        task = TaskContext.get().partitionId()
+        task = TaskContext.get().partitionId() % MERGED_TASKS
         for i, layer in enumerate(model.layers):
             for at in range(0, len(layer.weights), SENT_ROWS):
-                used = layer.used[at : at + SENT_ROWS]
-                if used.any():
-                    total = np.hstack([layer.weights[at : at + SENT_ROWS] * used[:, None], used[:, None]]).astype(np.float32)
-                    yield pa.RecordBatch.from_pylist([{"layer": i, "at": at, "task": task, "total": total.tobytes()}], sent)
-
-    sent = pa.schema([("layer", pa.int32()), ("at", pa.int32()), ("task", pa.int32()), ("total", pa.binary())])
-
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(x, np.float32).astype(float) for x in rows["total"])
-        return rows.iloc[:1].assign(total=[total.astype(np.float32).tobytes()])
-
-    kind = "layer int, at int, task int, total binary"
-    parts = texts.select("text").mapInArrow(fit, kind).withColumn("task", F.col("task") % 64)
-    rows = parts.groupBy("layer", "at", "task").applyInPandas(add, kind).groupBy("layer", "at").applyInPandas(add, kind).collect()
+                used = np.flatnonzero(layer.used[at : at + SENT_ROWS])
+                if len(used):
+                    times = layer.used[at + used][:, None]
+                    total = np.hstack([layer.weights[at + used] * times, times]).astype(np.float32)
+                    yield pa.RecordBatch.from_pylist([{"layer": i, "at": at, "task": task, "used": used.astype(np.uint16).tobytes(), "total": total.tobytes()}], sent)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[tuple[int, int, int], np.ndarray] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                used = np.frombuffer(row["used"], np.uint16)
+                total = np.frombuffer(row["total"], np.float32).reshape(len(used), -1)
+                key = row["layer"], row["at"], row["task"]
+                if key not in totals:
+                    totals[key] = np.zeros((SENT_ROWS, total.shape[1]), np.float32)
+                totals[key][used] += total
+        for (i, at, task), total in totals.items():
+            used = np.flatnonzero(total[:, -1])
+            yield pa.RecordBatch.from_pylist([{"layer": i, "at": at, "task": task, "used": used.astype(np.uint16).tobytes(), "total": total[used].tobytes()}], sent)
+
+    sent = pa.schema([("layer", pa.int32()), ("at", pa.int32()), ("task", pa.int32()), ("used", pa.binary()), ("total", pa.binary())])
+    kind = "layer int, at int, task int, used binary, total binary"
+    parts = texts.select("text").mapInArrow(fit, kind)
+    if texts.rdd.getNumPartitions() > MERGED_TASKS:
+        parts = parts.repartition("layer", "at", "task").mapInArrow(add, kind)
+    rows = parts.withColumn("task", F.lit(0)).repartition("layer", "at").mapInArrow(add, kind).collect()
     model = FactoredModel(frequent, counts, others)
     for r in rows:  # as many as the model has blocks
         weights = model.layers[r.layer].weights
         total = np.frombuffer(r.total, np.float32).reshape(-1, weights.shape[1] + 1)
-        used = np.flatnonzero(total[:, -1])
-        weights[r["at"] + used] = total[used, :-1] / total[used, -1:]
+        weights[r["at"] + np.frombuffer(r.used, np.uint16).astype(np.int64)] = total[:, :-1] / total[:, -1:]
     return model
 
 
